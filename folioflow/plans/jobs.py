@@ -138,6 +138,12 @@ def portfolio_page(spark, folder):
     return valuation.portfolio_page(t.portfolios, t.holdings, t.price_bars)
 
 
+def portfolio_valuation(spark, folder):
+    """Per portfolio: owner, cash, holdings value, total, holding count and unpriced count."""
+    t = _t(spark, folder)
+    return valuation.portfolio_valuation(t.portfolios, t.holdings, t.price_bars)
+
+
 def list_data(spark, folder):
     t = _t(spark, folder)
     return valuation.list_data(t.watchlists, t.watchlist_items, t.traders, t.tickers, t.price_bars)
