@@ -44,7 +44,7 @@ class Chunks(dict):
     and the key's characters.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], most: int = 400_000):
+    def __init__(self, encode: Callable[[str], bytes], most: int = 600_000):
         super().__init__()
         self.encode, self.most = encode, most
 
@@ -232,6 +232,12 @@ def load_merges(path: str) -> Merges:
     return Merges(path)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a worker, so that later ones know the chunks of earlier ones."""
+    return Encoder(load_merges(path))
+
+
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names, on this machine."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -260,13 +266,12 @@ def encode_and_decode(docs: DataFrame, text_column: str = "text", tokenizer: str
     """
 
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges = load_merges(tokenizer or tokenizer_path())
-        encoder = Encoder(merges)
+        encoder = shared_encoder(tokenizer or tokenizer_path())
         for table in tables:
             at = 0
             for texts in batches([t or "" for t in table[text_column].to_pylist()]):
                 ids = list(encoder.encode(texts))
-                decoded = ["".join(decode(merges.token, x)) for x in ids]
+                decoded = ["".join(decode(encoder.merges.token, x)) for x in ids]
                 offsets = np.cumsum([0] + [len(x) for x in ids]).astype(np.int32)
                 part, at = table.slice(at, len(texts)), at + len(texts)
                 columns = [part[c] for c in kept] + [

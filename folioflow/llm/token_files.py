@@ -12,6 +12,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -159,6 +160,12 @@ class LibraryEncoder(bpe.Encoder):
         return [out[c] for c in chunks]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> LibraryEncoder:
+    """One encoder for all tasks of a worker, so that later ones know the chunks of earlier ones."""
+    return LibraryEncoder(path)
+
+
 FILES = pa.schema([("path", pa.string()), ("partition", pa.int32()), ("number", pa.int32()), ("n_tokens", pa.int64())])
 TOKENS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())])
 
@@ -179,7 +186,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int = 2, tokenizer:
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, partition, number = LibraryEncoder(tokenizer or bpe.tokenizer_path()), TaskContext.get().partitionId(), 0
+        encoder, partition, number = shared_encoder(tokenizer or bpe.tokenizer_path()), TaskContext.get().partitionId(), 0
         held: list[np.ndarray] = []
         doc_ids: list[int | None] = []
 
