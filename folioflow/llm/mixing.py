@@ -32,11 +32,14 @@ class DomainClassifier:
 
     def __init__(self, texts: list[bytes], labels: list[str], shares: dict[str, float], most_words: int = 100, most_pairs: int = 300):
         self.domains = sorted(set(labels))
-        found = [self._parts(t) for t in texts]
-        self.words = self._telling_words([w for w, _ in found], np.array(labels), most_words)
-        pairs = sum((p for _, p in found), np.zeros(1 << 16))
+        words, pairs = [], np.zeros(1 << 16)
+        for text in texts:
+            own, shares_of_pairs = self._parts(text)
+            words.append(own)
+            pairs += shares_of_pairs
+        self.words = self._telling_words(words, np.array(labels), most_words)
         self.pairs = np.argsort(-pairs, kind="stable")[:most_pairs]
-        x = np.array([self._row(*f) for f in found]).reshape(len(found), -1)
+        x = np.array([self._row(*self._parts(t)) for t in texts]).reshape(len(texts), 1 + len(self.words) + len(self.pairs))
         self.weights = self._fit(x, np.array([self.domains.index(k) for k in labels], np.int64))
         if self.domains:
             self.weights[0] += np.log([shares[d] for d in self.domains])
@@ -86,7 +89,7 @@ class DomainClassifier:
         return self._softmax(self._row(*self._parts(text)) @ self.weights)
 
 
-def train_domains(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", per_domain: int = 800, sample_chars: int = 20_000) -> DomainClassifier:
+def train_domains(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", per_domain: int = 800, sample_chars: int = 10_000) -> DomainClassifier:
     """Learn from at most ``per_domain`` labelled documents of each domain, and ``sample_chars`` characters of each.
 
     ``labels`` has the id and ``domain``; rows with a null in either are left out.
