@@ -19,7 +19,7 @@ SHARES_MAX = 99999999.99  # largest decimal(10,2)
 
 def utc_wall_clock(ts: Column) -> Column:
     """The UTC wall-clock time of an instant, as a timestamp without zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(dt.datetime(1970, 1, 1)).cast(NTZ))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit("1970-01-01").cast(NTZ))
 
 
 def utc_date(ts: Column) -> Column:
@@ -32,9 +32,9 @@ def as_ntz(value) -> Column:
     if isinstance(value, Column):
         return value.cast(NTZ)
     if isinstance(value, dt.datetime):
-        return F.lit(value.replace(tzinfo=None)).cast(NTZ)
+        return F.lit(str(value.replace(tzinfo=None))).cast(NTZ)
     if isinstance(value, dt.date):
-        return F.lit(dt.datetime(value.year, value.month, value.day)).cast(NTZ)
+        return F.lit(value.isoformat()).cast(NTZ)
     return F.to_timestamp_ntz(F.lit(str(value)))
 
 

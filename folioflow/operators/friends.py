@@ -28,7 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COOLDOWN = dt.timedelta(minutes=5)
 COOLDOWN_US = 5 * 60 * 1_000_000
-EPOCH = dt.datetime(1970, 1, 1)
+EPOCH = "1970-01-01"
 
 
 def friends_of(edges: DataFrame) -> DataFrame:

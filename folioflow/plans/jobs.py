@@ -98,14 +98,38 @@ def covariance_correlation_matrix(spark, folder):
     return risk.covariance_correlation_matrix(t.holdings, t.price_bars)
 
 
-def portfolio_statistics(spark, folder):
+def run_portfolio_statistics(spark, folder) -> risk.BasketStatistics:
+    """Write the statistics and the pair matrix of every portfolio; return both read back."""
     t = _t(spark, folder)
-    return risk.portfolio_statistics(t.portfolios, t.holdings, t.price_bars).members
+    return _persist_statistics(spark, risk.portfolio_statistics(t.portfolios, t.holdings, t.price_bars))
 
 
-def list_statistics(spark, folder):
+def run_list_statistics(spark, folder) -> risk.BasketStatistics:
+    """Write the statistics and the pair matrix of every stock list; return both read back."""
     t = _t(spark, folder)
-    return risk.list_statistics(t.watchlists, t.watchlist_items, t.price_bars).members
+    return _persist_statistics(spark, risk.list_statistics(t.watchlists, t.watchlist_items, t.price_bars))
+
+
+def _persist_statistics(spark, found: risk.BasketStatistics) -> risk.BasketStatistics:
+    out = scratch_path(spark, "statistics")
+    return risk.BasketStatistics(
+        persist(spark, found.members, out, "members"), persist(spark, found.matrix, out, "matrix"))
+
+
+def portfolio_statistics(spark, folder):
+    return run_portfolio_statistics(spark, folder).members
+
+
+def portfolio_statistics_matrix(spark, folder):
+    return run_portfolio_statistics(spark, folder).matrix
+
+
+def list_statistics(spark, folder):
+    return run_list_statistics(spark, folder).members
+
+
+def list_statistics_matrix(spark, folder):
+    return run_list_statistics(spark, folder).matrix
 
 
 def refresh_statistics(spark, folder, store: str | None = None):
@@ -320,6 +344,13 @@ def apply_account_commands(spark, folder):
     return run_account_commands(spark, folder).outcomes.select("seq", "status")
 
 
+def account_balances(spark, folder):
+    """Closing cash and shares of every portfolio once all account requests are applied."""
+    closing = run_account_commands(spark, folder)
+    cash = closing.portfolios.select("port_id", F.col("cash_dep").alias("cash"))
+    return cash.join(closing.holdings.select("port_id", "stock_symbol", "quantity"), "port_id", "full")
+
+
 def ledger_entries(spark, folder):
     return run_account_commands(spark, folder).ledger
 
@@ -360,6 +391,15 @@ def apply_friend_commands(spark, folder):
     return run_friend_commands(spark, folder).outcomes.select("seq", "status")
 
 
+def friend_graph_after_commands(spark, folder):
+    """Edge and request-log row of every ordered pair once all friend requests are applied."""
+    closing = run_friend_commands(spark, folder)
+    edges = closing.edges.select(F.col("req_friend").alias("a"), F.col("rec_friend").alias("b"), "pending")
+    log = closing.log.select(F.col("sender_id").alias("a"), F.col("receiver_id").alias("b"),
+                             "status", "created_at", "updated_at")
+    return edges.join(log, ["a", "b"], "full")
+
+
 def command_outcome_summary(spark, folder):
     """Outcome counts per op and status after applying both command logs."""
     acc = run_account_commands(spark, folder).outcomes.select("seq", "op", "status")
