@@ -122,10 +122,12 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 5, id_column: str
     rotation = axes.T
     rows = rows.where(F.size("vector") == size)
     length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
-    parts = max(1, -(-rows.count() // BLOCK))
+    total, asked = rows.agg(F.count("*"), F.count_if("query")).first()
+    parts, query_parts = max(1, -(-total // BLOCK)), max(1, -(-asked // (16 * QUERIES)))
     ranked = rows.select("id", "vector", length.alias("length")).repartitionByRange(parts, F.desc("length")).sortWithinPartitions(F.desc("length"), "id")
-    blocks = ranked.select("id", "vector").mapInArrow(_pack(BLOCK), from_arrow_schema(PACKED))
-    queries = rows.where("query").select("id", "vector").distinct().mapInArrow(_pack(QUERIES), from_arrow_schema(PACKED)).toDF("query_ids", "queries")
+    # Every part of the queries meets every part of the vectors in a task, so both are merged into full ones.
+    blocks = ranked.select("id", "vector").coalesce(parts).mapInArrow(_pack(BLOCK), from_arrow_schema(PACKED))
+    queries = rows.where("query").select("id", "vector").distinct().coalesce(query_parts).mapInArrow(_pack(QUERIES), from_arrow_schema(PACKED)).toDF("query_ids", "queries")
     longest = rows.orderBy(F.desc(length), "id").limit(BLOCK // 4).select("id", "vector").coalesce(1).mapInArrow(_pack(BLOCK), from_arrow_schema(PACKED))
     with_floor = queries.crossJoin(longest).mapInArrow(_with_floor(k, rotation), "query_ids binary, queries binary, floor binary")
     hits = with_floor.crossJoin(blocks).mapInArrow(_search(k, rotation), from_arrow_schema(HITS))
