@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioflow.operators import accounts, friends, integrity, lists, prices, risk, users, valuation
+from folioflow.operators.refresh import refresh_list_statistics
 from folioflow.session import scratch_path
 from folioflow.sources import sinks, tables
 from folioflow.sources.schemas import ACCOUNT_OPS, APP_TABLES, FRIEND_OPS, SCHEMAS
@@ -50,9 +51,11 @@ def price_history_range(spark, folder, start=RANGE_START, end=RANGE_END):
     return prices.price_history_range(_t(spark, folder).price_bars, start, end)
 
 
-def symbol_history(spark, folder, day=None):
+def symbol_history(spark, folder, symbols: list[str] | None = None, day=None):
+    """The bars of ``symbols``, by default of every listed one."""
     t = _t(spark, folder)
-    return prices.symbol_history(t.price_bars, t.tickers, day)
+    wanted = t.tickers if symbols is None else spark.createDataFrame([(s,) for s in symbols], "stock_symbol string")
+    return prices.symbol_history(t.price_bars, wanted, day)
 
 
 def history_page(spark, folder, limit=10, offset=0):
@@ -75,39 +78,43 @@ def stock_page(spark, folder):
 
 # --- risk ------------------------------------------------------------------------------------
 
-def simple_returns(spark, folder):
-    return risk.simple_returns(_t(spark, folder).price_bars)
+def simple_returns(spark, folder, start=prices.DEFAULT_START, end=prices.DEFAULT_END):
+    return risk.simple_returns(_t(spark, folder).price_bars, start, end)
 
 
-def market_returns(spark, folder):
+def market_returns(spark, folder, start=prices.DEFAULT_START, end=prices.DEFAULT_END):
     t = _t(spark, folder)
-    return risk.market_returns(t.holdings, t.price_bars)
+    return risk.market_returns(t.holdings, t.price_bars, start, end)
 
 
-def coefficient_of_variation(spark, folder):
-    return risk.coefficient_of_variation(risk.simple_returns(_t(spark, folder).price_bars))
+def coefficient_of_variation(spark, folder, start=prices.DEFAULT_START, end=prices.DEFAULT_END):
+    return risk.coefficient_of_variation(simple_returns(spark, folder, start, end))
 
 
-def beta(spark, folder):
+def beta(spark, folder, start=prices.DEFAULT_START, end=prices.DEFAULT_END):
     t = _t(spark, folder)
-    return risk.beta(t.holdings, t.price_bars)
+    return risk.beta(t.holdings, t.price_bars, start, end)
 
 
-def covariance_correlation_matrix(spark, folder):
+def covariance_correlation_matrix(spark, folder, start=risk.MATRIX_START, end=prices.DEFAULT_END):
     t = _t(spark, folder)
-    return risk.covariance_correlation_matrix(t.holdings, t.price_bars)
+    return risk.covariance_correlation_matrix(t.holdings, t.price_bars, start, end)
 
 
-def run_portfolio_statistics(spark, folder) -> risk.BasketStatistics:
+def run_portfolio_statistics(spark, folder, start=prices.DEFAULT_START,
+                             end=prices.DEFAULT_END) -> risk.BasketStatistics:
     """Write the statistics and the pair matrix of every portfolio; return both read back."""
     t = _t(spark, folder)
-    return _persist_statistics(spark, risk.portfolio_statistics(t.portfolios, t.holdings, t.price_bars))
+    return _persist_statistics(spark, risk.portfolio_statistics(
+        t.portfolios, t.holdings, t.price_bars, start, end))
 
 
-def run_list_statistics(spark, folder) -> risk.BasketStatistics:
+def run_list_statistics(spark, folder, start=prices.DEFAULT_START,
+                        end=prices.DEFAULT_END) -> risk.BasketStatistics:
     """Write the statistics and the pair matrix of every stock list; return both read back."""
     t = _t(spark, folder)
-    return _persist_statistics(spark, risk.list_statistics(t.watchlists, t.watchlist_items, t.price_bars))
+    return _persist_statistics(spark, risk.list_statistics(
+        t.watchlists, t.watchlist_items, t.price_bars, start, end))
 
 
 def _persist_statistics(spark, found: risk.BasketStatistics) -> risk.BasketStatistics:
@@ -116,28 +123,26 @@ def _persist_statistics(spark, found: risk.BasketStatistics) -> risk.BasketStati
         persist(spark, found.members, out, "members"), persist(spark, found.matrix, out, "matrix"))
 
 
-def portfolio_statistics(spark, folder):
-    return run_portfolio_statistics(spark, folder).members
+def portfolio_statistics(spark, folder, start=prices.DEFAULT_START, end=prices.DEFAULT_END):
+    return run_portfolio_statistics(spark, folder, start, end).members
 
 
 def portfolio_statistics_matrix(spark, folder):
     return run_portfolio_statistics(spark, folder).matrix
 
 
-def list_statistics(spark, folder):
-    return run_list_statistics(spark, folder).members
+def list_statistics(spark, folder, start=prices.DEFAULT_START, end=prices.DEFAULT_END):
+    return run_list_statistics(spark, folder, start, end).members
 
 
 def list_statistics_matrix(spark, folder):
     return run_list_statistics(spark, folder).matrix
 
 
-def refresh_statistics(spark, folder, store: str | None = None):
-    from folioflow.operators.refresh import refresh_list_statistics
-
+def refresh_statistics(spark, folder, store: str, start=prices.DEFAULT_START, end=prices.DEFAULT_END):
+    """Current statistics of every stock list, computing only what ``store`` lacks or has outdated."""
     t = _t(spark, folder)
-    store = store or scratch_path(spark, "list-statistics-store")
-    return refresh_list_statistics(spark, store, t.watchlists, t.watchlist_items, t.price_bars)
+    return refresh_list_statistics(spark, store, t.watchlists, t.watchlist_items, t.price_bars, start, end)
 
 
 # --- valuation -------------------------------------------------------------------------------
@@ -288,9 +293,10 @@ def parse_command_log(spark, folder):
 
 def load_price_history(spark, folder):
     t = _t(spark, folder)
-    kept, bad = tables.validate_price_history(
-        spark.read.parquet(tables.table_path(folder, "price_bars")), t.tickers)
     out = scratch_path(spark, "price-history")
+    tagged = persist(spark, tables.tag_price_history(
+        spark.read.parquet(tables.table_path(folder, "price_bars")), t.tickers), out, "tagged")
+    kept, bad = tables.split_price_history(tagged)
     sinks.write_table(bad, os.path.join(out, "quarantine"))
     return persist(spark, kept, out, "history")
 

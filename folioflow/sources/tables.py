@@ -111,13 +111,13 @@ def dedupe_commands(cmds: DataFrame, ops: list[str] | None = None) -> DataFrame:
     return cmds.dropDuplicates(["seq"])
 
 
-def validate_price_history(bars: DataFrame, tickers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw bars into clean history and quarantined rows with a reason.
+def tag_price_history(bars: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Raw bars with the ``reason`` to quarantine them, null for clean ones.
 
     Reasons, first match wins: ``null_field`` (a column other than is_history
     is null), ``unknown_symbol`` (symbol not listed, exact), ``duplicate_bar``
     (an earlier row by history_id has the same history_id or the same
-    symbol and ts). Kept rows take the declared default for is_history.
+    symbol and ts).
     """
     bars = typed(bars, "price_bars")
     required = [c for c in bars.columns if c != "is_history"]
@@ -131,7 +131,7 @@ def validate_price_history(bars: DataFrame, tickers: DataFrame) -> tuple[DataFra
         (F.col("history_id").isNotNull() & (F.row_number().over(by_id) > 1))
         | (F.col("stock_symbol").isNotNull() & F.col("ts").isNotNull() & (F.row_number().over(by_bar) > 1))
     )
-    tagged = (
+    return (
         bars.join(known, "stock_symbol", "left")
         .withColumn("__dup", dup)
         .withColumn(
@@ -142,9 +142,17 @@ def validate_price_history(bars: DataFrame, tickers: DataFrame) -> tuple[DataFra
         )
         .select(*bars.columns, "reason")
     )
+
+
+def split_price_history(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean history, with the declared default for is_history, and the quarantined rows."""
     kept = fill_defaults(tagged.filter(F.col("reason").isNull()).drop("reason"), "price_bars")
-    quarantined = tagged.filter(F.col("reason").isNotNull())
-    return kept, quarantined
+    return kept, tagged.filter(F.col("reason").isNotNull())
+
+
+def validate_price_history(bars: DataFrame, tickers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw bars into clean history and quarantined rows with a reason."""
+    return split_price_history(tag_price_history(bars, tickers))
 
 
 def load_csv(spark: SparkSession, path: str, name: str, header: bool = True) -> tuple[DataFrame, DataFrame]:

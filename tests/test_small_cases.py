@@ -2,7 +2,6 @@
 
 import datetime as dt
 import fnmatch
-import itertools
 import random
 from decimal import Decimal
 
@@ -253,10 +252,18 @@ def test_refresh_statistics_reuses_unchanged_lists(spark, tmp_path):
     key = ["list_id", "status", "stock_symbol", "cv", "beta"]
     assert sorted(map(tuple, first.select(key).collect()), key=str) == sorted(
         map(tuple, want.select(key).collect()), key=str)
+    # The stored value of list 1 is altered here, so that its return proves the reuse.
+    altered = str(tmp_path / "altered")
+    kept = spark.read.parquet(store).withColumn("cv", F.when(F.col("list_id") == 1, -1.0).otherwise(F.col("cv")))
+    kept.write.partitionBy("period", "version").parquet(altered)
     items2 = items.unionByName(spark.createDataFrame([(3, "B")], "list_id long, stock_symbol string"))
-    second = refresh_list_statistics(spark, store, lists_df, items2, hist, start, end)
-    want2 = risk.list_statistics(lists_df, items2, hist, start, end).members
-    assert sorted(map(tuple, second.collect()), key=str) == sorted(map(tuple, want2.select(key).collect()), key=str)
+    second = refresh_list_statistics(spark, altered, lists_df, items2, hist, start, end).collect()
+    assert [r.cv for r in second if r.list_id == 1] == [-1.0]
+    want2 = risk.list_statistics(lists_df, items2, hist, start, end).members.select(key).collect()
+    assert sorted((tuple(r) for r in second if r.list_id != 1), key=str) == sorted(
+        (tuple(r) for r in want2 if r.list_id != 1), key=str)
+    shorter = refresh_list_statistics(spark, altered, lists_df, items, hist, start, dt.date(2020, 1, 5)).collect()
+    assert all(r.cv != -1.0 for r in shorter)
 
 
 def test_parse_command_log_and_price_validation(spark):
@@ -317,4 +324,4 @@ def test_integrity_reports_every_rule(spark):
     assert report[("watchlists", "unique:list_id")] == 2
     assert report[("watchlists", "fk:user_id")] == 1
     assert report[("traders", "unique:id")] == 0
-    assert len(report) == len(list(itertools.chain(report)))
+    assert {table for table, _ in report} == set(APP_TABLES)
