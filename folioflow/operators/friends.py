@@ -30,6 +30,8 @@ COOLDOWN = dt.timedelta(minutes=5)
 COOLDOWN_US = 5 * 60 * 1_000_000
 EPOCH = "1970-01-01"
 
+OTHERS_PER_BLOCK = 1024  # traders that a user is compared with at a time
+
 
 def friends_of(edges: DataFrame) -> DataFrame:
     """Distinct ``(username, friend)`` over accepted edges, in both directions."""
@@ -78,20 +80,26 @@ def non_friends(users: DataFrame, edges: DataFrame, traders: DataFrame) -> DataF
     """For each ``users(username)``: every other trader with no edge to them either way.
 
     The answer is by definition the set of users times all traders minus the
-    edges, so its size is the product; it is computed as that product with
-    the edges removed by an anti join on both directions.
+    edges. Traders are dealt into blocks of bounded size, and a user meets each
+    block with the names in it that they are linked with, so the product is
+    filtered while it is formed and never shuffled.
     """
     users = users.select("username").distinct()
-    others = traders.select(F.col("username").alias("other")).distinct()
+    others = traders.select(F.col("username").alias("other")).filter(F.col("other").isNotNull()).distinct()
+    blocks = 1 + others.count() // OTHERS_PER_BLOCK
+    block = F.pmod(F.xxhash64("other"), F.lit(blocks)).alias("block")
     linked = (
         edges.select(F.col("req_friend").alias("username"), F.col("rec_friend").alias("other"))
         .unionByName(edges.select(F.col("rec_friend").alias("username"), F.col("req_friend").alias("other")))
-        .distinct()
+        .join(others, "other", "left_semi")
+        .groupBy("username", block).agg(F.collect_set("other").alias("linked"))
     )
+    asked = users.select("username", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
     return (
-        users.crossJoin(others)
-        .filter(F.col("other") != F.col("username"))
-        .join(linked, ["username", "other"], "left_anti")
+        asked.join(linked, ["username", "block"], "left")
+        .join(others.select("other", block), "block")
+        .filter((F.col("other") != F.col("username")) & ~F.coalesce(F.array_contains("linked", F.col("other")), F.lit(False)))
+        .select("username", "other")
     )
 
 

@@ -167,8 +167,10 @@ def append_bars(history: DataFrame, tickers: DataFrame, cmds: DataFrame) -> tupl
     first-by-seq rank per (symbol, day) decides the whole batch at once.
     """
     listed = tickers.select("stock_symbol").distinct().withColumn("__listed", F.lit(True))
+    days = cmds.select("stock_symbol", F.to_date("ts").alias("__day")).distinct()
     taken = (
-        history.select("stock_symbol", F.to_date("ts").alias("__day")).distinct().withColumn("__taken", F.lit(True))
+        history.select("stock_symbol", F.to_date("ts").alias("__day"))
+        .join(days, ["stock_symbol", "__day"], "left_semi").distinct().withColumn("__taken", F.lit(True))
     )
     c = (
         cmds.withColumn("__day", F.to_date("ts"))

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioflow.functions.columns import ilike_prefix
 from folioflow.operators.integrity import assign_ids
 
-SEARCH_BLOCK = 3  # leading literal characters used as an equi-join key in the search join
-
 
 def register_users(cmds: DataFrame, users: DataFrame, checkpoint: bool = True) -> tuple[DataFrame, DataFrame]:
     """Register ``(seq, ts, username, email)`` in seq order; reject a taken username or email.
@@ -33,16 +31,15 @@ def register_users(cmds: DataFrame, users: DataFrame, checkpoint: bool = True) -
     decided = clash.filter(F.col("__tu") | F.col("__te")).select(
         "seq", "ts", "username", "email", F.lit("duplicate_user").alias("status"))
     pending = clash.filter(F.col("__tu").isNull() & F.col("__te").isNull()).select("seq", "ts", "username", "email")
-    by_u = Window.partitionBy("username")
-    by_e = Window.partitionBy("email")
     while True:
         if checkpoint:
             pending = pending.checkpoint()
             decided = decided.checkpoint()
         if pending.isEmpty():
             break
-        ranked = pending.withColumn("__mu", F.min("seq").over(by_u)).withColumn("__me", F.min("seq").over(by_e))
-        accepted = ranked.filter((F.col("seq") == F.col("__mu")) & (F.col("seq") == F.col("__me"))).select(
+        first_u = pending.groupBy("username").agg(F.min("seq").alias("seq"))
+        first_e = pending.groupBy("email").agg(F.min("seq").alias("seq"))
+        accepted = pending.join(first_u, ["seq", "username"], "left_semi").join(first_e, ["seq", "email"], "left_semi").select(
             "seq", "ts", "username", "email")
         acc_u = accepted.select("username").withColumn("__au", F.lit(True))
         acc_e = accepted.select("email").withColumn("__ae", F.lit(True))
@@ -70,35 +67,20 @@ def search_users(traders: DataFrame, prefix: str) -> DataFrame:
     return traders.filter(ilike_prefix(F.col("username"), F.lit(prefix))).select("username", "email")
 
 
-def _literal_lead(pattern):
-    """Number of leading characters of a lower-cased pattern that are literals (not % or _)."""
-    return F.length(F.regexp_extract(pattern, r"^[^%_]*", 0))
-
-
 def search_other_users(traders: DataFrame, searches: DataFrame) -> DataFrame:
     """For ``searches(user_id, prefix)``: other traders whose username starts with the prefix.
 
-    Case-insensitive, with LIKE wildcards. A prefix that begins with literal
-    characters can only match usernames beginning with the same lower-cased
-    characters, so searches are joined to traders on up to the first
-    ``SEARCH_BLOCK`` of them (an equi-join), and the full LIKE test runs on
-    those candidates. Only prefixes starting with a wildcard fall back to
-    comparing against every trader.
+    Case-insensitive, with LIKE wildcards. What stands before the first
+    wildcard must begin the username, so searches meet traders on exactly
+    that: a trader is listed under every beginning of their name. Only prefixes
+    that start with a wildcard are compared with every trader.
     """
-    t = traders.select(F.col("id").alias("match_id"), F.col("username").alias("match_username")).withColumn(
-        "__lu", F.lower("match_username"))
-    s = searches.select("user_id", "prefix").withColumn("__lp", F.lower("prefix")).withColumn(
-        "__k", F.least(_literal_lead(F.col("__lp")), F.lit(SEARCH_BLOCK)))
-    parts = []
-    for k in range(1, SEARCH_BLOCK + 1):
-        sk = s.filter(F.col("__k") == k).withColumn("__key", F.substring("__lp", 1, k))
-        tk = t.withColumn("__key", F.substring("__lu", 1, k))
-        parts.append(sk.join(tk, "__key"))
-    wild = s.filter(F.col("__k") == 0).crossJoin(t)
-    cand = parts[0].drop("__key")
-    for p in parts[1:]:
-        cand = cand.unionByName(p.drop("__key"))
-    cand = cand.unionByName(wild)
-    return cand.filter(
+    t = traders.select(F.col("id").alias("match_id"), F.col("username").alias("match_username"))
+    s = searches.select("user_id", "prefix", F.regexp_extract(F.lower("prefix"), r"^[^%_]*", 0).alias("__lead"))
+    name = F.lower("match_username")
+    leads = F.transform(F.sequence(F.lit(1), F.length(name)), lambda n: F.substring(name, F.lit(1), n))
+    listed = t.filter(F.length(name) > 0).withColumn("__lead", F.explode(leads))
+    found = s.filter(F.col("__lead") != "").join(listed, "__lead").unionByName(s.filter(F.col("__lead") == "").crossJoin(t))
+    return found.filter(
         ilike_prefix(F.col("match_username"), F.col("prefix")) & (F.col("match_id") != F.col("user_id"))
     ).select("user_id", "match_id", "match_username")
