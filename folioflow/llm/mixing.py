@@ -115,11 +115,12 @@ def _array(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def fit_rates(known: DataFrame, targets: np.ndarray, most_steps: int = 40, tolerance: float = 5e-3) -> list[np.ndarray]:
+def fit_rates(known: DataFrame, targets: np.ndarray, limited: np.ndarray | None = None, most_steps: int = 40, tolerance: float = 5e-3) -> list[np.ndarray]:
     """The gradient steps that bring the expected tokens of the domains to their target shares.
 
     ``known`` has ``n_tokens`` and ``posteriors``. Each step sums over all documents where they are, and only
-    a number for each domain comes back. The total is the largest that needs no domain twice.
+    a number for each domain comes back. The total is the largest that needs no domain twice. Where ``limited``
+    is true, the share is an upper limit: such a domain has no say in the total and is never filled up.
     """
 
     def totals(steps: list[np.ndarray]) -> np.ndarray:
@@ -136,22 +137,29 @@ def fit_rates(known: DataFrame, targets: np.ndarray, most_steps: int = 40, toler
             out[row.domain] = row.tokens
         return out
 
-    have = totals([])
-    if not have.sum():
+    have, limited = totals([]), np.zeros(len(targets), bool) if limited is None else limited
+    filled = ~limited & (targets > 0)
+    if not have.sum() or not filled.any():
         return []
-    wanted = targets / targets.sum()
-    wanted = wanted * min(h / w for h, w in zip(have, wanted, strict=True) if w > 0)
-    scale, steps, now = np.maximum(have, 1e-9 * have.sum()), [], have
-    while len(steps) < most_steps and np.abs(now - wanted).max() > tolerance * wanted.sum():
-        steps.append((now - wanted) / scale)
-        now = totals(steps)
+    shares = targets / targets.sum()
+    size = (have[filled] / shares[filled]).min()
+
+    def excess(now: np.ndarray) -> np.ndarray:
+        return np.where(limited, np.maximum(0, now - shares * now.sum()), now - shares * size)
+
+    scale, steps, over = np.maximum(have, 1e-9 * have.sum()), [], excess(have)
+    while len(steps) < most_steps and np.abs(over).max() > tolerance * size:
+        steps.append(over / scale)
+        over = excess(totals(steps))
     return steps
 
 
-def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float], id_column: str = "doc_id", text_column: str = "text", whole: float = 0.1) -> DataFrame:
+def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float], id_column: str = "doc_id", text_column: str = "text", whole: float = 0.1,
+                   limited: frozenset[str] = frozenset()) -> DataFrame:
     """Add ``n_tokens`` (words), ``posteriors`` by domain, ``rate`` and ``copies`` to every document.
 
-    ``targets`` has the share of each domain in the mix; domains that it lacks get none. ``copies`` is the rate
+    ``targets`` has the share of each domain in the mix; domains that it lacks get none. For those
+    in ``limited`` it is the most they may have; if no other domain is known, all rates are one. ``copies`` is the rate
     rounded up or down by a hash of the document, so that it is met on average; a rate within
     ``whole`` of a whole number is taken as that number. A null or empty text has no
     tokens and the posteriors of an empty text. Columns with the new names are replaced.
@@ -173,7 +181,7 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
     keyed = docs.select(F.xxhash64(key).alias("key"), F.col(text_column).alias("text"))
     keyed.mapInArrow(classify, "key long, n_tokens long, posteriors array<double>").write.parquet(path)
     known = docs.sparkSession.read.schema("key long, n_tokens long, posteriors array<double>").parquet(path)
-    steps = fit_rates(known, np.array([targets.get(d, 0.0) for d in model.domains]))
+    steps = fit_rates(known, np.array([targets.get(d, 0.0) for d in model.domains]), np.array([d in limited for d in model.domains]))
 
     @F.pandas_udf("double")
     def rate_of(posteriors):
@@ -190,6 +198,8 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
 #: Shares of the mix that training gets: nearly all clean text, a little of poor quality. Domains are only
 #: probable, so a share of zero would also cost clean documents that look a little toxic.
 TARGETS = {"clean": 0.96, "poor": 0.03, "toxic": 0.01}
+#: Text that no training needs: its shares are upper limits, and clean text isn't left out to reach them.
+LIMITED = frozenset({"poor", "toxic"})
 
 
 def quality_domains(labels: DataFrame) -> DataFrame:
@@ -201,4 +211,4 @@ def quality_domains(labels: DataFrame) -> DataFrame:
 def document_rates(spark, folder: str) -> DataFrame:
     """How often should training see each document, so that the domains get their shares?"""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return mix_to_targets(docs, quality_domains(spark.read.parquet(f"{folder}/labels.parquet")), TARGETS).drop("text")
+    return mix_to_targets(docs, quality_domains(spark.read.parquet(f"{folder}/labels.parquet")), TARGETS, limited=LIMITED).drop("text")

@@ -166,6 +166,16 @@ def test_rates_bring_domains_to_their_targets(spark):
     assert abs(total[0] / total.sum() - 0.8) < 0.02 and (rate >= 0).all()
 
 
+def test_clean_text_stays_where_bad_text_is_scarce(spark):
+    for clean, poor, toxic in ((995, 4, 1), (900, 99, 1), (600, 200, 200)):
+        p = np.repeat(np.eye(3), [clean, poor, toxic], axis=0)
+        known = spark.createDataFrame([(100, x) for x in p.tolist()], "n_tokens long, posteriors array<double>")
+        rate = mixing.rates(p, mixing.fit_rates(known, np.array([0.96, 0.03, 0.01]), np.array([False, True, True])))
+        total = rate @ p
+        assert abs(total[0] / clean - 1) < 0.01 and (total[1:] <= [poor + 1e-6, toxic + 1e-6]).all()
+        assert (total[1:] / total.sum() < [0.036, 0.016]).all()
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     for result in (substring_dedup.remove_earlier_passages(empty), suffix_array_dedup.remove_repeated_strings(empty), ngram_join.join_similar(empty),
                    mixing.mix_to_targets(empty, spark.createDataFrame([], "doc_id long, domain string"), mixing.TARGETS)):
