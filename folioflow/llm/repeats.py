@@ -55,12 +55,17 @@ Judge = Callable[[Segments], list[list[tuple[int, int, int]]]]
 
 @dataclass(frozen=True)
 class Rule:
-    """What counts as a symbol, how long a window and its grams are, and who judges."""
+    """What counts as a symbol, how long a window and its grams are, and who judges.
+
+    With ``first_stays``, for bytes only, the first occurrence of every repeated window stays whole:
+    that of the smallest id, and there the leftmost. Pieces must then name their first document.
+    """
 
     words: bool
     window: int
     gram: int
     judge: Judge
+    first_stays: bool = False
 
 
 class _Block:
@@ -227,10 +232,33 @@ def _ranges(begin: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.repeat(begin - (np.cumsum(n) - n), n) + np.arange(n.sum())
 
 
+def _covered(starts: np.ndarray, window: int) -> np.ndarray:
+    """Which symbols lie in a window that starts where ``starts`` is true."""
+    sums = np.cumsum(starts)
+    sums[window:] -= sums[:-window].copy()
+    return sums > 0
+
+
+def _all_but_first(block: _Block, window: int, repeated: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """The bytes to remove so that the first occurrence of each repeated window stays.
+
+    ``repeated`` tells which windows occur again, and ``later`` which of them an earlier document has.
+    """
+    own = np.flatnonzero(repeated & ~later)
+    if len(own):
+        hashes = hashing.gram_hashes(hashing.BYTE_SYMBOLS[block.buf], window)[own]
+        _, first = np.unique(hashes ^ hashing.mix(block.ids[block.document_of(own)].astype(np.uint64)), return_index=True)
+        own = own[first]
+    stays = np.zeros(len(repeated), bool)
+    stays[own] = True
+    return _covered(repeated & ~stays, window) & ~_covered(stays, window)
+
+
 def _remove(rule: Rule, shards: int):
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(table, rule, shards)
-        change = np.zeros(block.size + 1, np.int64)
+        change, again = np.zeros(block.size + 1, np.int64), np.zeros(block.size + 1 if rule.first_stays else 0, np.int64)
+        beyond = rule.window - 1 if rule.first_stays else 0  # then windows are marked by their starts
         place_of = dict(zip(block.shards.tolist(), block.shard_from.tolist(), strict=True))
         runs_to = np.append(block.heads[1:], len(block.by))
         columns = [_numbers(answers, n, k) for n, k in (("place", np.uint32), ("pieces", np.uint32), ("piece_from", np.int32), ("piece_to", np.int32), ("piece_id", np.int64))]
@@ -243,8 +271,13 @@ def _remove(rule: Rule, shards: int):
             origin = np.repeat(block.first[runs], np.repeat(n, size))
             mine = first_id[pick] < block.ids[block.document_of(origin)]
             np.add.at(change, (origin + lo[pick])[mine], 1)
-            np.add.at(change, (origin + hi[pick])[mine], -1)
+            np.add.at(change, (origin + hi[pick])[mine] - beyond, -1)
+            if rule.first_stays:
+                np.add.at(again, origin + lo[pick], 1)
+                np.add.at(again, origin + hi[pick] - beyond, -1)
         gone = np.cumsum(change[:-1]) > 0
+        if rule.first_stays:
+            gone = _all_but_first(block, rule.window, np.cumsum(again[:-1]) > 0, gone)
         kept, sizes, removed, spans = [], [], [], []
         for k, text in enumerate(block.texts):
             lo, hi = block.bounds[k], block.bounds[k + 1]
@@ -271,14 +304,17 @@ def remove_repeats(docs: DataFrame, rule: Rule, id_column: str = "doc_id", text_
     ``kept`` (binary), ``n_units``, ``n_removed`` and ``n_spans``. A null text counts as
     empty, a null id as larger than every other; rows may repeat, each counts for itself.
     """
+    no_id, place = F.lit(LAST), ["id", "text"]
+    if rule.first_stays:  # rows with one id meet in one block, where the first is found
+        no_id, place = F.xxhash64(text_column).bitwiseAND(F.lit(LAST)).bitwiseOR(F.lit(1 << 62)), ["id"]
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     parts = max(1, -(-size // BLOCK_BYTES))
     rest = [F.col(f"`{c}`") for c in docs.columns if c != text_column]
     texts = docs.select(
-        F.coalesce(F.col(id_column).cast("long"), F.lit(LAST)).alias("id"),
+        F.coalesce(F.col(id_column).cast("long"), no_id).alias("id"),
         F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"),
         F.struct(*rest).alias("row"),
-    ).withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(parts)))
+    ).withColumn("block", F.pmod(F.xxhash64(*place), F.lit(parts)))
     by_block = texts.groupBy("block")
     probes = by_block.applyInArrow(_probe(rule, parts), from_arrow_schema(PROBES))
     asked = probes.groupBy("shard").applyInArrow(_ask, from_arrow_schema(ASKED))

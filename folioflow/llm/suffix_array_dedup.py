@@ -69,31 +69,34 @@ def _left_extensions(lefts: list[bytes], least: int):
     yield from (x for x in intervals(common_prefixes(lefts)) if x[0] >= least)
 
 
-def repeated_pieces(least: int, shard: repeats.Segments) -> list[list[tuple[int, int, int]]]:
-    """The pieces of each segment that occur again anywhere; ids play no part."""
-    low = -repeats.LAST
-    out = [[(0, len(t), low)] if c > 1 else [] for t, c in zip(shard.text, shard.count.tolist(), strict=True)]
+def repeated_pieces(least: int, shard: repeats.Segments, name_first: bool = False) -> list[list[tuple[int, int, int]]]:
+    """The pieces of each segment that occur again anywhere; ids play no part unless ``name_first`` asks for the smallest."""
+    ids = shard.first_id.tolist() if name_first else [-repeats.LAST] * len(shard.text)
+    out = [[(0, len(t), i)] if c > 1 else [] for t, c, i in zip(shard.text, shard.count.tolist(), ids, strict=True)]
     cuts = [0, *(np.flatnonzero(np.diff(shard.anchor)) + 1).tolist(), len(shard.text)]
     for a, b in zip(cuts, cuts[1:], strict=False):
-        if b - a < 2 or all(out[a:b]):
+        if b - a < 2 or not name_first and all(out[a:b]):
             continue
         at = shard.anchor_at[a:b].tolist()
         lefts = [t[:p][::-1] for t, p in zip(shard.text[a:b], at, strict=True)]
         rights = [t[p:] for t, p in zip(shard.text[a:b], at, strict=True)]
         for left, right, members in maximal_repeats(lefts, rights, least):
+            first = min(ids[a + i] for i in members)
             for i in members:
-                out[a + i].append((at[i] - left, at[i] + right, low))
+                out[a + i].append((at[i] - left, at[i] + right, first))
     return out
 
 
-def remove_repeated_strings(docs: DataFrame, least: int = 200, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, least: int = 200, id_column: str = "doc_id", text_column: str = "text",
+                            first_stays: bool = False) -> DataFrame:
     """Remove each byte covered by a string of ``least`` bytes that also starts anywhere else.
 
     Adds ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` to the columns of
     ``docs`` but the text, in the struct ``row``. Null texts count as empty. A repeated row
-    is another place, so both lose their long strings.
+    is another place, so both lose their long strings. With ``first_stays`` each string of
+    ``least`` bytes stays where it occurs first: in the document with the smallest id, at the leftmost place.
     """
-    rule = repeats.Rule(words=False, window=least, gram=min(24, least), judge=partial(repeated_pieces, least))
+    rule = repeats.Rule(words=False, window=least, gram=min(24, least), judge=partial(repeated_pieces, least, name_first=first_stays), first_stays=first_stays)
     return repeats.remove_repeats(docs, rule, id_column, text_column).withColumnRenamed("n_units", "n_bytes")
 
 

@@ -56,6 +56,36 @@ def test_bytes_of_repeated_strings_are_removed(docs):
     assert got == sorted(want)
 
 
+def test_first_occurrence_of_a_repeated_string_stays(spark):
+    random = np.random.default_rng(5)
+    parts = ["".join(random.choice(list("abcdef "), 150)) for _ in range(8)]
+    rows = [(i, "".join(parts[k] for k in random.integers(0, 8, 6))) for i in range(30)] + [(30, "ab" * 400), (31, "x" + "ab" * 150)]
+    rows += [(None, "".join(parts) * 2), (None, "".join(parts[::-1])), (None, "z" * 300), (None, "z" * 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = sorted((r.row.doc_id if r.row.doc_id is not None else 99, r.kept.decode()) for r in suffix_array_dedup.remove_repeated_strings(docs, first_stays=True).collect())
+    count = collections.Counter(t[k : k + 200] for _, t in rows for k in range(len(t) - 199))
+    seen, want = set(), []
+    for i, text in rows[:32]:
+        first, later = set(), set()
+        for k in range(len(text) - 199):
+            if count[text[k : k + 200]] > 1:
+                (later if text[k : k + 200] in seen else first).update(range(k, k + 200))
+                seen.add(text[k : k + 200])
+        want.append((i, "".join(c for k, c in enumerate(text) if k in first or k not in later)))
+    assert got[:32] == want
+    assert all(any(s in t for _, t in got) for s, n in count.items() if n > 1)
+    assert sorted(t for _, t in got if "z" in t) == ["z" * 200]
+
+
+def test_pipeline_keeps_the_original_of_near_copies(spark):
+    import corpus_pipeline
+
+    text = " ".join(f"word{i}" for i in range(200))
+    docs = spark.createDataFrame([(0, text), (1, text[:900] + " one end"), (2, "another start " + text[700:])], "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_strings(spark, docs, "").collect()}
+    assert kept[0] == text and all(len(kept.get(i, "")) < 100 for i in (1, 2))
+
+
 def test_maximal_repeats_have_all_occurrences():
     found = list(suffix_array_dedup.maximal_repeats([b"cba", b"cbx", b"z"], [b"key1", b"key1", b"key2"], 5))
     assert (2, 4, [0, 1]) in found and all(left + right >= 5 for left, right, _ in found)
