@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from folioflow.llm import bpe, html_text, language_id, mixing, ngram_join, substring_dedup, suffix_array_dedup, token_files
@@ -170,6 +171,22 @@ def test_languages_are_told_apart_and_odd_texts_are_unknown(spark):
     assert {r.lang_pred for r in odd.collect()} == {"und"}
 
 
+def test_pipeline_names_languages_and_leaves_out_unsure_texts(spark, monkeypatch):
+    import corpus_pipeline
+
+    words = {"xx": "kra mok tzu bel", "yy": "lio sea nue ria"}  # two languages made up for the test
+    random = np.random.default_rng(1)
+    rows = [(100 * n + i, " ".join(random.choice(w.split(), 20)), k if i else None) for n, (k, w) in enumerate(words.items()) for i in range(100)]
+    rows += [(200, "kra mok tzu bel " * 5, "yy"), (201, "12 !", "xx"), (202, None, "xx")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert (kept[0], kept[100], kept[200]) == ("xx", "yy", "xx") and not {201, 202} & set(kept)
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == 201
+    monkeypatch.setattr(corpus_pipeline, "LEAST_SCORE", 1.01)
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 0
+
+
 def test_gradients_follow_finite_differences():
     random = np.random.default_rng(0)
     layer, steps = language_id.Direction(3, random), random.integers(0, 5, (6, 4))
