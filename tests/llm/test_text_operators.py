@@ -159,6 +159,18 @@ def test_main_text_leaves_out_what_stands_around_it():
     assert html_text.main_text("", costs) == html_text.main_text("<nav>x</nav><p", costs) == ""
 
 
+@pytest.mark.parametrize("page", [
+    '<p class="notice">Note<article><p>{}</article>', '<ul><li class="promo">Buy<li>Home</ul><article><p>{}</article>', "<svg/><article><p>{}</article>",
+    "<div><aside>See also</div><article><p>{}</article>", '<div class="has-sidebar"><article><p>{}</article><div class="sidebar">More</div></div>',
+    "<form><form>Find</form><article><p>{}</article>", '<table><tr><td><nav>Home<td><article><p>{}</article></table>', "<svg><title/><path><p>{}</p>",
+    '<div class="social-page"><p>{}</p></div><p>Imprint', "<nav><script>'</nav>'</script>Home</nav><article>{}</article>",
+])
+def test_skipped_elements_end_where_html_ends_them(page):
+    text = " ".join(f"word{i}" for i in range(60))
+    costs = html_text.learn_costs(["<p>Home now<article><p>One two three</p><p>Four</p></article><p>Imprint"])
+    assert html_text.main_text(page.format(text), costs) == text
+
+
 def test_languages_are_told_apart_and_odd_texts_are_unknown(spark):
     words = {"xx": "kra mok tzu bel", "yy": "lio sea nue ria"}  # two languages made up for the test
     random = np.random.default_rng(1)
