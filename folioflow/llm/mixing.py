@@ -7,6 +7,7 @@ of each domain meet their target. Rates start at one and change no more than tha
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -119,25 +120,31 @@ def fit_rates(known: DataFrame, targets: np.ndarray, limited: np.ndarray | None
     """The gradient steps that bring the expected tokens of the domains to their target shares.
 
     ``known`` has ``n_tokens`` and ``posteriors``. Each step sums over all documents where they are, and only
-    a number for each domain comes back. The total is the largest that needs no domain twice. Where ``limited``
+    a number for each domain and pair of domains comes back. The total is the largest that needs no domain twice. Where ``limited``
     is true, the share is an upper limit: such a domain has no say in the total and is never filled up.
+    Steps are scaled by how much the domains overlap, and end when each is within ``tolerance`` of its own
+    target (a domain without one: of the total). If they run out before, a warning tells the shares reached.
     """
 
-    def totals(steps: list[np.ndarray]) -> np.ndarray:
+    def totals(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of each domain, and those that each pair of domains shares in documents with a rate."""
         def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            out = np.zeros(len(targets))
+            out = np.zeros((1 + len(targets), len(targets)))
             for table in tables:
-                p = _array(table["posteriors"])
-                out += (rates(p, steps) * table["n_tokens"].to_numpy()) @ p
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(out)), pa.int32()), pa.array(out)], names=["domain", "tokens"])
-
-        sums = known.select("n_tokens", "posteriors").mapInArrow(run, "domain int, tokens double").groupBy("domain").agg(F.sum("tokens").alias("tokens"))
-        out = np.zeros(len(targets))
-        for row in sums.collect():  # a row for each domain
-            out[row.domain] = row.tokens
-        return out
-
-    have, limited = totals([]), np.zeros(len(targets), bool) if limited is None else limited
+                p, n = _array(table["posteriors"]), table["n_tokens"].to_numpy()
+                rate = rates(p, steps)
+                out[0] += (rate * n) @ p
+                out[1:] += (p * (n * (rate > 0))[:, None]).T @ p
+            yield pa.RecordBatch.from_arrays([pa.array(range(out.size), pa.int32()), pa.array(out.ravel())], names=["place", "tokens"])
+
+        sums = known.select("n_tokens", "posteriors").mapInArrow(run, "place int, tokens double").groupBy("place").agg(F.sum("tokens").alias("tokens"))
+        out = np.zeros((1 + len(targets)) * len(targets))
+        for row in sums.collect():  # a row for each domain and pair of domains
+            out[row.place] = row.tokens
+        out = out.reshape(-1, len(targets))
+        return out[0], out[1:]
+
+    (have, shared), limited = totals([]), np.zeros(len(targets), bool) if limited is None else limited
     filled = ~limited & (targets > 0)
     if not have.sum() or not filled.any():
         return []
@@ -147,10 +154,17 @@ def fit_rates(known: DataFrame, targets: np.ndarray, limited: np.ndarray | None
     def excess(now: np.ndarray) -> np.ndarray:
         return np.where(limited, np.maximum(0, now - shares * now.sum()), now - shares * size)
 
-    scale, steps, over = np.maximum(have, 1e-9 * have.sum()), [], excess(have)
-    while len(steps) < most_steps and np.abs(over).max() > tolerance * size:
-        steps.append(over / scale)
-        over = excess(totals(steps))
+    steps, now, over = [], have, excess(have)
+    allowed = tolerance * size * np.where(shares > 0, shares, 1)
+    while (np.abs(over) > allowed).any():
+        if len(steps) == most_steps:
+            warnings.warn(f"shares {(now / now.sum()).round(4).tolist()} instead of {shares.round(4).tolist()} after {most_steps} steps", stacklevel=2)
+            break
+        moved, step = np.flatnonzero(~limited | (over > 0)), np.zeros(len(targets))
+        step[moved] = np.linalg.solve(shared[np.ix_(moved, moved)] + 1e-9 * have.sum() * np.eye(len(moved)), over[moved])
+        steps.append(step)
+        now, shared = totals(steps)
+        over = excess(now)
     return steps
 
 

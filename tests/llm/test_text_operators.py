@@ -225,6 +225,17 @@ def test_rates_bring_domains_to_their_targets(spark):
     assert abs(total[0] / total.sum() - 0.8) < 0.02 and (rate >= 0).all()
 
 
+def test_small_domains_meet_their_own_targets_or_a_warning_says_so(spark):
+    random = np.random.default_rng(3)
+    p = random.dirichlet([0.5, 0.1, 0.1], 800)
+    known = spark.createDataFrame([(100, x) for x in p.tolist()], "n_tokens long, posteriors array<double>")
+    targets, limited = np.array([0.96, 0.03, 0.01]), np.array([False, True, True])
+    total = mixing.rates(p, mixing.fit_rates(known, targets, limited)) @ p
+    assert (total[1:] / total.sum() < 1.01 * targets[1:]).all()
+    with pytest.warns(UserWarning, match="after 1 steps"):
+        mixing.fit_rates(known, targets, limited, most_steps=1)
+
+
 def test_clean_text_stays_where_bad_text_is_scarce(spark):
     for clean, poor, toxic in ((995, 4, 1), (900, 99, 1), (600, 200, 200)):
         p = np.repeat(np.eye(3), [clean, poor, toxic], axis=0)
