@@ -90,8 +90,8 @@ class DomainClassifier:
         return self._softmax(self._row(*self._parts(text)) @ self.weights)
 
 
-def train_domains(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", per_domain: int = 800, sample_chars: int = 10_000) -> DomainClassifier:
-    """Learn from at most ``per_domain`` labelled documents of each domain, and ``sample_chars`` characters of each.
+def train_domains(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", per_domain: int = 800) -> DomainClassifier:
+    """Learn from at most ``per_domain`` labelled documents of each domain, each with its whole text.
 
     ``labels`` has the id and ``domain``; rows with a null in either are left out.
     """
@@ -99,7 +99,7 @@ def train_domains(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     order = Window.partitionBy("domain").orderBy(F.xxhash64(id_column), id_column)
     few = labels.where(F.col("domain").isNotNull() & F.col(id_column).isNotNull()).withColumn("_rank", F.row_number().over(order))
     few = few.where(F.col("_rank") <= per_domain).select(id_column, "domain")
-    rows = docs.where(F.col(text_column).isNotNull()).select(id_column, F.substring(text_column, 1, sample_chars).alias("text")).join(F.broadcast(few), id_column)
+    rows = docs.where(F.col(text_column).isNotNull()).select(id_column, F.col(text_column).alias("text")).join(F.broadcast(few), id_column)
     found = sorted((r.domain, r.text) for r in rows.toLocalIterator())
     return DomainClassifier([t.encode() for _, t in found], [d for d, _ in found], shares)
 

@@ -236,6 +236,14 @@ def test_small_domains_meet_their_own_targets_or_a_warning_says_so(spark):
         mixing.fit_rates(known, targets, limited, most_steps=1)
 
 
+def test_domains_are_learned_from_late_passages_too(spark):
+    start = "plain words of no harm " * 500
+    rows = [(i, start + ("vile scorn " * 50 if i % 2 else ""), "toxic" if i % 2 else "clean") for i in range(40)]  # made up for the test
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    model = mixing.train_domains(docs.drop("domain"), docs.drop("text"))
+    assert all(model.domains[model.posteriors(text.encode()).argmax()] == domain for _, text, domain in rows)
+
+
 def test_clean_text_stays_where_bad_text_is_scarce(spark):
     for clean, poor, toxic in ((995, 4, 1), (900, 99, 1), (600, 200, 200)):
         p = np.repeat(np.eye(3), [clean, poor, toxic], axis=0)
