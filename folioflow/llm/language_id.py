@@ -130,17 +130,24 @@ class LanguageNetwork:
         return sums / np.maximum(1, sizes)[:, None]
 
 
-def train_languages(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", per_language: int = 500,
-                    sample_chars: int = 4 * WINDOW) -> LanguageNetwork:
-    """Train on at most ``per_language`` texts of each language, those with the least hash.
+def sample_stretches(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", per_language: int = 500,
+                     sample_chars: int = 4 * WINDOW) -> DataFrame:
+    """A stretch from each of at most ``per_language`` distinct texts of each language, those with the least hash.
 
-    Of each text a stretch of ``sample_chars`` characters at a place that its hash gives.
+    It has ``sample_chars`` characters, at a place that the text's hash gives. Copies of a text count once.
     """
     text, order = F.col(text_column), F.xxhash64(text_column)
-    rank = F.row_number().over(Window.partitionBy(language_column).orderBy(order, text_column))
     stretch = F.substring(text, F.lit(1) + F.pmod(order, F.greatest(F.lit(1), F.length(text) - sample_chars)).cast("int"), F.lit(sample_chars))
-    few = (labelled.where(F.col(language_column).isNotNull() & text.rlike(r"\p{L}")).withColumn("_rank", rank)
-           .where(F.col("_rank") <= per_language).select(F.col(language_column).alias("language"), stretch.alias("stretch")))
+    distinct = (labelled.where(F.col(language_column).isNotNull() & text.rlike(r"\p{L}"))
+                .groupBy(F.col(language_column).alias("language"), order.alias("_order")).agg(F.min(stretch).alias("stretch")))
+    rank = F.row_number().over(Window.partitionBy("language").orderBy("_order"))
+    return distinct.withColumn("_rank", rank).where(F.col("_rank") <= per_language).select("language", "stretch")
+
+
+def train_languages(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", per_language: int = 500,
+                    sample_chars: int = 4 * WINDOW) -> LanguageNetwork:
+    """Train on stretches of at most ``per_language`` distinct texts of each language."""
+    few = sample_stretches(labelled, text_column, language_column, per_language, sample_chars)
     rows = sorted((r.language, r.stretch.encode()) for r in few.toLocalIterator())
     network = LanguageNetwork(sorted({language for language, _ in rows}) or [UNKNOWN])
     cut = [(network.languages.index(language), w) for language, text in rows for w in windows(text)]

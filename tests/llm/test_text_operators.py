@@ -183,6 +183,14 @@ def test_languages_are_told_apart_and_odd_texts_are_unknown(spark):
     assert {r.lang_pred for r in odd.collect()} == {"und"}
 
 
+def test_copies_of_a_text_count_once_when_languages_are_learned(spark):
+    texts = spark.createDataFrame([(f"text number {i}", "xx") for i in range(60)], "text string, lang string")
+    least = texts.orderBy(F.xxhash64("text")).limit(1)
+    copies = least.crossJoin(spark.range(100)).select("text", "lang")
+    found = [r.stretch for r in language_id.sample_stretches(texts.union(copies), per_language=50).collect()]
+    assert len(found) == len(set(found)) == 50
+
+
 def test_pipeline_names_languages_and_leaves_out_unsure_texts(spark, monkeypatch):
     import corpus_pipeline
 
