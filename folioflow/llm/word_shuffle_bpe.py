@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import islice
@@ -28,10 +29,10 @@ from folioflow.session import scratch_path
 
 #: How the vocabulary's texts were split before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-BLOCK = 16_000_000
-BLOB, LONG, INT = pa.large_binary(), pa.int64(), pa.int32()
+BLOCK = 64_000_000
+BLOB, LONG = pa.large_binary(), pa.int64()
 BLOCKS = pa.schema([("block", LONG), ("ids", pa.list_(LONG)), ("counts", pa.list_(LONG)), ("places", pa.binary()), ("words", pa.list_(pa.string()))])
-CODES = pa.schema([("block", LONG), ("number", INT), ("code", pa.binary())])
+CODES = pa.schema([("block", LONG), ("numbers", pa.binary()), ("sizes", pa.binary()), ("codes", pa.binary())])
 TOKENS = pa.schema([("id", LONG), ("n_tokens", LONG), ("tokens", pa.binary())])
 
 
@@ -63,6 +64,17 @@ class _Numbers(dict):
         return number
 
 
+def _pack(places: np.ndarray) -> bytes:
+    """Numbers as four rows of bytes, compressed. Words met early are the common ones, so the high bytes hold little."""
+    rows = np.ascontiguousarray(places.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return pa.compress(rows, codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    rows = np.frombuffer(pa.decompress(packed, 4 * size, codec="zstd"), np.uint8).reshape(4, size)
+    return np.ascontiguousarray(rows.T).view("<u4").ravel()
+
+
 def _split_into_blocks(block_size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     split = regex.compile(SPLIT)
 
@@ -83,17 +95,17 @@ def _split_into_blocks(block_size: int) -> Callable[[Iterator[pa.RecordBatch]],
 
         def row() -> pa.RecordBatch:
             order = np.concatenate([*places, np.empty(0, np.uint32)])
-            packed = order.astype("<u2" if len(numbers) <= 1 << 16 else "<u4").tobytes()
-            values = ([(task << 32) + made], [ids], [counts], [packed], [list(numbers)])
+            values = ([(task << 32) + made], [ids], [counts], [_pack(order)], [list(numbers)])
             return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, BLOCKS, strict=True)], schema=BLOCKS)
 
         for table in tables:
-            for number, text in zip(table["id"].to_pylist(), table["text"], strict=True):
-                found = list(numbers_of(text.as_py() or "", numbers))
+            for number, value in zip(table["id"].to_pylist(), table["text"], strict=True):
+                text = value.as_py() or ""
+                found = list(numbers_of(text, numbers))
                 ids.append(number)
                 counts.append(sum(map(len, found)))
                 places += found
-                size += len(text.as_py() or "")
+                size += len(text)
                 if size >= block_size:
                     yield row()
                     ids, counts, places, numbers, size, made = [], [], [], _Numbers(), 0, made + 1
@@ -103,41 +115,61 @@ def _split_into_blocks(block_size: int) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
+def _joined(pieces: pa.LargeBinaryArray, places: np.ndarray) -> bytes:
+    """The bytes of the pieces at some places, one after another."""
+    found = pieces.take(pa.array(places))
+    _, ends, data = found.buffers()
+    size = int(np.frombuffer(ends, np.int64)[len(places)]) if len(places) else 0
+    return data[:size].to_pybytes() if size else b""
+
+
 def _encode_words(path: str | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Equal words follow one another here, so that each batch of rows meets a word once."""
+    """Equal words follow one another here, so that each batch of rows meets a word once.
+
+    What goes back to one block is packed into one row: the words' numbers, their sizes in tokens, and the tokens.
+    """
 
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _word_encoder(path or rank_file())
         for table in tables:
             words = table["word"].dictionary_encode()
-            codes = pa.array([np.array(encode(word), "<u4").tobytes() for word in words.dictionary.to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([table["block"], table["number"], codes.take(words.indices)], schema=CODES)
+            found = [np.array(encode(word), "<u4") for word in words.dictionary.to_pylist()]
+            codes, sizes = pa.array([x.tobytes() for x in found], BLOB), np.array([len(x) for x in found], "<u4")
+            at, blocks, numbers = words.indices.to_numpy(), table["block"].to_numpy(), table["number"].to_numpy().astype("<u4")
+            order = np.argsort(blocks, kind="stable")
+            rows = [(int(blocks[own[0]]), numbers[own].tobytes(), sizes[at[own]].tobytes(), _joined(codes, at[own]))
+                    for own in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1) if len(own)]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(CODES)], schema=CODES)
 
     return run
 
 
-def _joined(pieces: pa.LargeBinaryArray, places: np.ndarray) -> bytes:
-    """The bytes of the pieces at some places, one after another."""
-    found = pieces.take(pa.array(places))
-    _, ends, data = found.buffers()
-    size = int(np.frombuffer(ends, np.int64)[len(places)]) if len(places) else 0
-    return data[:size].to_pybytes() if size else b""
-
-
 def _put_together(blocks: pa.Table, codes: pa.Table) -> pa.Table:
     """The token ids of each document of a block, from the places of its words."""
-    code = codes.sort_by("number")["code"].combine_chunks().cast(BLOB)
+    numbers, sizes, tokens = (b"".join(codes[c].to_pylist()) for c in ("numbers", "sizes", "codes"))
+    ends = 4 * np.cumsum(np.frombuffer(b"\0\0\0\0" + sizes, "<u4"), dtype=np.int64)
+    code = pa.LargeBinaryArray.from_buffers(BLOB, len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(tokens)])
+    row_of = np.argsort(np.frombuffer(numbers, "<u4"))
     out = []
     for ids, counts, places in zip(*(blocks[c].to_pylist() for c in ("ids", "counts", "places")), strict=True):
-        wide = sum(counts) and len(places) // sum(counts)
-        order = np.frombuffer(places, "<u2" if wide == 2 else "<u4")
-        ends = np.cumsum(counts)
+        order, ends = row_of[_unpack(places, sum(counts))], np.cumsum(counts)
         for number, start, end in zip(ids, (ends - counts).tolist(), ends.tolist(), strict=True):
-            tokens = _joined(code, order[start:end])
-            out.append((number, len(tokens) // 4, tokens))
+            found = _joined(code, order[start:end])
+            out.append((number, len(found) // 4, found))
     return pa.table([pa.array([r[i] for r in out], f.type) for i, f in enumerate(TOKENS)], schema=TOKENS)
 
 
+def _written_by_block(blocks: DataFrame) -> DataFrame:
+    """Write the blocks in buckets, so that the ids come to them and they need no shuffle of their own."""
+    spark, name = blocks.sparkSession, f"words_{uuid.uuid4().hex}"
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    blocks.write.bucketBy(buckets, "block").option("compression", "zstd").option("path", scratch_path(spark, "words")).saveAsTable(name)
+    written = spark.table(name)
+    written.schema  # resolved now; the files stay when their name goes
+    spark.sql(f"DROP TABLE {name}")
+    return written
+
+
 def encode_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", ranks: str | None = None, block_size: int = BLOCK) -> DataFrame:
     """The token ids of every text: ``id``, ``n_tokens`` and ``tokens``, the ids as little-endian 32-bit numbers.
 
@@ -146,10 +178,8 @@ def encode_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
     of 50,256 tokens in TOKENIZER_DIR. A block holds about ``block_size`` characters, or one longer text.
     """
     spark = docs.sparkSession
-    path = scratch_path(spark, "words")
     texts = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text_column}`").alias("text"))
-    texts.mapInArrow(_split_into_blocks(block_size), from_arrow_schema(BLOCKS)).write.option("compression", "zstd").parquet(path)
-    blocks = spark.read.schema(from_arrow_schema(BLOCKS)).parquet(path)
+    blocks = _written_by_block(texts.mapInArrow(_split_into_blocks(block_size), from_arrow_schema(BLOCKS)))
     words = blocks.select("block", F.posexplode("words").alias("number", "word"))
     codes = words.repartition("word").sortWithinPartitions("word").mapInArrow(_encode_words(ranks), from_arrow_schema(CODES))
     running = blocks.select("block", "ids", "counts", "places")
