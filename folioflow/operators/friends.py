@@ -15,7 +15,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioflow.functions.columns import utc_wall_clock
@@ -367,3 +367,24 @@ def apply_friend_commands(cmds: DataFrame, edges: DataFrame, log: DataFrame, tra
     if folded is None:
         folded = fold_friend_commands(cmds, edges, log, traders)
     return friend_result(folded, cmds, edges, log)
+
+
+def friend_suggestions(edges: DataFrame, traders: DataFrame, k: int = 10, chunk: int = 1000) -> DataFrame:
+    """The ``k`` users with whom each user shares the most friends, among those no edge joins to them.
+
+    Friends of one user are each other's candidates. A user with many friends is split into chunks of about ``chunk``
+    of them, so that no task pairs all; what tasks find is added up before it is shuffled.
+    """
+    names = traders.select("username").distinct()
+    known = friends_of(edges).select(F.col("username").alias("user"), F.col("friend").alias("via")).join(names, F.col("user") == F.col("username"), "left_semi")
+    sizes = known.groupBy("via").agg(F.ceil(F.count("*") / chunk).alias("chunks")).where("chunks > 1")
+    dealt = known.join(sizes, "via", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
+    mine = dealt.select("via", F.pmod(F.xxhash64("user"), "chunks").alias("chunk"), "user")
+    theirs = dealt.select("via", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"), F.col("user").alias("suggestion"))
+    shared = mine.join(theirs, ["via", "chunk"]).where(F.col("user") != F.col("suggestion")).groupBy("user", "suggestion").agg(F.count("*").alias("n_mutual"))
+    ends = F.array(F.struct(F.col("req_friend").alias("user"), F.col("rec_friend").alias("suggestion")),
+                   F.struct(F.col("rec_friend").alias("user"), F.col("req_friend").alias("suggestion")))
+    joined = edges.select(F.explode(ends).alias("pair")).select("pair.*")
+    rank = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("n_mutual"), "suggestion"))
+    best = shared.join(joined, ["user", "suggestion"], "left_anti").withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.select(F.col("user").alias("username"), "rank", "suggestion", "n_mutual")

@@ -193,3 +193,21 @@ def append_bars(history: DataFrame, tickers: DataFrame, cmds: DataFrame) -> tupl
     )
     return outcomes, accepted
 
+
+def forecast_accuracy(history: DataFrame, period: int = 7) -> DataFrame:
+    """How far the mean of the last ``period`` closes, and the last close alone, were from the next one.
+
+    Every bar with ``period`` earlier bars of its symbol is a test. A window frame holds the bars before it, so a symbol's
+    history streams through its task with ``period`` bars in memory.
+    """
+    by_time = Window.partitionBy("stock_symbol").orderBy("ts")
+    before = by_time.rowsBetween(-period, -1)
+    tests = history.select(
+        "stock_symbol", F.col("close_price").alias("close"), F.count("close_price").over(before).alias("__n"),
+        (F.sum("close_price").over(before).cast("double") / period).alias("__mean"), F.lag("close_price").over(by_time).alias("__last"))
+    tested = F.col("__n") == period
+    error = F.when(tested, F.col("__mean") - F.col("close").cast("double"))
+    last_error = F.when(tested, F.abs(F.col("__last") - F.col("close")).cast("double"))
+    return tests.groupBy("stock_symbol").agg(
+        F.count_if(tested).alias("n_tests"), F.avg(error).alias("mean_error"), F.avg(F.abs(error)).alias("mean_abs_error"),
+        F.avg(last_error).alias("last_close_abs_error"))

@@ -71,6 +71,10 @@ def moving_average_forecast(spark, folder, period=7):
     return prices.moving_average_forecast(_t(spark, folder).price_bars, period)
 
 
+def forecast_accuracy(spark, folder, period=7):
+    return prices.forecast_accuracy(_t(spark, folder).price_bars, period)
+
+
 def stock_page(spark, folder):
     t = _t(spark, folder)
     return prices.stock_page(t.tickers, t.price_bars)
@@ -173,6 +177,11 @@ def portfolio_valuation(spark, folder):
     return valuation.portfolio_valuation(t.portfolios, t.holdings, t.price_bars)
 
 
+def portfolio_value_history(spark, folder, first=dt.date(2015, 1, 1), last=dt.date(2024, 12, 1)):
+    t = _t(spark, folder)
+    return valuation.portfolio_value_history(t.portfolios, t.holdings, t.price_bars, first, last)
+
+
 def list_data(spark, folder):
     t = _t(spark, folder)
     return valuation.list_data(t.watchlists, t.watchlist_items, t.traders, t.tickers, t.price_bars)
@@ -227,6 +236,11 @@ def friends_page(spark, folder):
     return friends.friends_page(t.traders, t.friend_edges)
 
 
+def friend_suggestions(spark, folder, k=10):
+    t = _t(spark, folder)
+    return friends.friend_suggestions(t.friend_edges, t.traders, k)
+
+
 def friend_cooldown(spark, folder, literal=False):
     t = _t(spark, folder)
     attempts = tables.dedupe_commands(t.command_log, ["friend_send"]).select("seq", "a", "b", "ts")
@@ -361,6 +375,11 @@ def ledger_entries(spark, folder):
     return run_account_commands(spark, folder).ledger
 
 
+def cash_statements(spark, folder):
+    """Monthly cash statement of every portfolio once all account requests are applied."""
+    return accounts.cash_statements(run_account_commands(spark, folder).ledger, _t(spark, folder).portfolios)
+
+
 # --- friend commands -------------------------------------------------------------------------
 
 def run_friend_commands(spark, folder, ops=FRIEND_OPS) -> friends.FriendResult:

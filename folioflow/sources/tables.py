@@ -7,9 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from folioflow.session import scratch_path
 from folioflow.sources.schemas import (
     ALL_OPS,
     DEFAULTS,
@@ -153,27 +151,3 @@ def split_price_history(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 def validate_price_history(bars: DataFrame, tickers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw bars into clean history and quarantined rows with a reason."""
     return split_price_history(tag_price_history(bars, tickers))
-
-
-def load_csv(spark: SparkSession, path: str, name: str, header: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Bulk-load a CSV export of a table with its declared schema.
-
-    Malformed lines are kept apart in ``(rejects)`` with their raw text
-    instead of failing the load or being silently nulled.
-    """
-    schema = StructType([*SCHEMAS[name].fields, StructField("__corrupt", StringType())])
-    raw = (
-        spark.read.schema(schema)
-        .option("header", header)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "__corrupt")
-        .option("timestampNTZFormat", "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]")
-        .csv(path)
-    )
-    # Parsed once: Spark can't read the rejected lines alone from a CSV file.
-    parsed = scratch_path(spark, f"csv-{name}")
-    raw.write.parquet(parsed)
-    raw = spark.read.schema(schema).parquet(parsed)
-    rejects = raw.filter(F.col("__corrupt").isNotNull()).select(F.col("__corrupt").alias("line"))
-    good = raw.filter(F.col("__corrupt").isNull()).drop("__corrupt")
-    return good, rejects
