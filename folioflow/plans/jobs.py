@@ -105,16 +105,14 @@ def covariance_correlation_matrix(spark, folder, start=risk.MATRIX_START, end=pr
     return risk.covariance_correlation_matrix(t.holdings, t.price_bars, start, end)
 
 
-def run_portfolio_statistics(spark, folder, start=prices.DEFAULT_START,
-                             end=prices.DEFAULT_END) -> risk.BasketStatistics:
+def run_portfolio_statistics(spark, folder, start=None, end=prices.DEFAULT_END) -> risk.BasketStatistics:
     """Write the statistics and the pair matrix of every portfolio; return both read back."""
     t = _t(spark, folder)
     return _persist_statistics(spark, risk.portfolio_statistics(
         t.portfolios, t.holdings, t.price_bars, start, end))
 
 
-def run_list_statistics(spark, folder, start=prices.DEFAULT_START,
-                        end=prices.DEFAULT_END) -> risk.BasketStatistics:
+def run_list_statistics(spark, folder, start=None, end=prices.DEFAULT_END) -> risk.BasketStatistics:
     """Write the statistics and the pair matrix of every stock list; return both read back."""
     t = _t(spark, folder)
     return _persist_statistics(spark, risk.list_statistics(
@@ -127,20 +125,20 @@ def _persist_statistics(spark, found: risk.BasketStatistics) -> risk.BasketStati
         persist(spark, found.members, out, "members"), persist(spark, found.matrix, out, "matrix"))
 
 
-def portfolio_statistics(spark, folder, start=prices.DEFAULT_START, end=prices.DEFAULT_END):
+def portfolio_statistics(spark, folder, start=None, end=prices.DEFAULT_END):
     return run_portfolio_statistics(spark, folder, start, end).members
 
 
-def portfolio_statistics_matrix(spark, folder):
-    return run_portfolio_statistics(spark, folder).matrix
+def portfolio_statistics_matrix(spark, folder, start=None, end=prices.DEFAULT_END):
+    return run_portfolio_statistics(spark, folder, start, end).matrix
 
 
-def list_statistics(spark, folder, start=prices.DEFAULT_START, end=prices.DEFAULT_END):
+def list_statistics(spark, folder, start=None, end=prices.DEFAULT_END):
     return run_list_statistics(spark, folder, start, end).members
 
 
-def list_statistics_matrix(spark, folder):
-    return run_list_statistics(spark, folder).matrix
+def list_statistics_matrix(spark, folder, start=None, end=prices.DEFAULT_END):
+    return run_list_statistics(spark, folder, start, end).matrix
 
 
 def refresh_statistics(spark, folder, store: str, start=prices.DEFAULT_START, end=prices.DEFAULT_END):
