@@ -95,7 +95,7 @@ def _with_floor(k: int, rotation: np.ndarray):
                 scores: dict[int, list[int]] = {}
                 for query_id, _, score in best(queries, query_ids, vectors, ids, k, rotation, np.full(len(queries), -np.inf)):
                     scores.setdefault(query_id, []).append(score)
-                floor = np.array([min(s) if len(s := scores.get(q, [])) >= k else -np.inf for q in query_ids.tolist()])
+                floor = np.array([min(s) if len(s := scores.get(q, [])) >= k else -np.inf for q in query_ids.tolist()], float)
                 yield pa.RecordBatch.from_pydict({"query_ids": [row["query_ids"]], "queries": [row["queries"]], "floor": [floor.tobytes()]})
 
     return run
@@ -105,22 +105,26 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 5, id_column: str
     """The ``k`` rows with the largest inner product for each row that ``is_query`` selects.
 
     ``vector_column`` holds whole numbers. Rows with a null id, and vectors that are null or hold
-    nulls, take no part, nor do vectors whose length differs from that of most sampled
-    ones. Rows with the query's id aren't its candidates. Returns ``query_id``, ``rank``, ``vec_id``
+    nulls, take no part. Vectors of different lengths have no product, so each length is searched
+    apart. Rows with the query's id aren't its candidates. Returns ``query_id``, ``rank``, ``vec_id``
     and ``score``; ties go to the smaller id. The rotation comes from ``sample`` rows and only decides how soon a vector is ruled out.
     """
     spark = vectors.sparkSession
     vector = F.col(vector_column)
     rows = vectors.where(F.col(id_column).isNotNull() & F.forall(vector, lambda x: x.isNotNull())).select(
         F.col(id_column).cast("long").alias("id"), vector.cast("array<long>").alias("vector"), is_query.alias("query"))
-    some = [r.vector for r in rows.orderBy(F.xxhash64("id", "vector")).select("vector").limit(sample).toLocalIterator()]
-    sizes = [len(v) for v in some if len(v)]
-    if not sizes:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    size = max(set(sizes), key=sizes.count)
-    _, _, axes = np.linalg.svd(np.array([v for v in some if len(v) == size], float), full_matrices=True)
+    out = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    for found in rows.where(F.size("vector") > 0).select(F.size("vector").alias("size")).distinct().collect():
+        out = out.union(_search_one_length(rows.where(F.size("vector") == found.size), k, sample))
+    return out
+
+
+def _search_one_length(rows: DataFrame, k: int, sample: int) -> DataFrame:
+    hashed = rows.withColumn("hash", F.xxhash64("id", "vector"))
+    chosen = hashed.select("id", "hash").orderBy("hash").limit(sample)  # sorting these spares sorting vectors
+    some = hashed.join(chosen, ["id", "hash"], "left_semi").select("vector").limit(sample)
+    _, _, axes = np.linalg.svd(np.array([r.vector for r in some.toLocalIterator()], float), full_matrices=True)
     rotation = axes.T
-    rows = rows.where(F.size("vector") == size)
     length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     total, asked = rows.agg(F.count("*"), F.count_if("query")).first()
     parts, query_parts = max(1, -(-total // BLOCK)), max(1, -(-asked // (16 * QUERIES)))

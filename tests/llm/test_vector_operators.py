@@ -42,3 +42,20 @@ def test_top_scores_equal_brute_force_with_ties(spark):
         want += [(q, n, i, -s) for n, (s, i) in enumerate(best, 1)]
     assert got == want
     assert top_k.top_inner_products(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_bounds_below_zero_lose_no_result(spark, monkeypatch):
+    """Many long vectors point away from the queries, so the scores to beat are negative. Blocks are small here."""
+    monkeypatch.setattr(top_k, "BLOCK", 64)
+    monkeypatch.setattr(top_k, "QUERIES", 2)
+    random = np.random.default_rng(6)
+    queries = random.integers(5, 9, (4, 6))
+    away, short = -random.integers(50, 90, (300, 6)), random.integers(-3, 4, (60, 6))
+    vectors = np.concatenate([queries, away, short])
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, [1, 2]), (901, [3, 4]), (902, [])]
+    got = sorted(map(tuple, top_k.top_inner_products(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id").isin(0, 1, 2, 3, 900)).collect()))
+    want = [(900, 1, 901, 11)]
+    for q in range(4):
+        best = sorted((-int(s), i) for i, s in enumerate(vectors @ vectors[q]) if i != q)[:5]
+        want += [(q, n, i, -s) for n, (s, i) in enumerate(best, 1)]
+    assert got == sorted(want)
