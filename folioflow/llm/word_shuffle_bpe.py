@@ -65,7 +65,7 @@ class _Numbers(dict):
 
 
 def _pack(places: np.ndarray) -> bytes:
-    """Numbers as four rows of bytes, compressed. Words met early are the common ones, so the high bytes hold little."""
+    """Numbers as four rows of bytes, compressed. Common words have small numbers, so the high bytes hold little."""
     rows = np.ascontiguousarray(places.astype("<u4").view(np.uint8).reshape(-1, 4).T)
     return pa.compress(rows, codec="zstd", asbytes=True)
 
@@ -95,7 +95,10 @@ def _split_into_blocks(block_size: int) -> Callable[[Iterator[pa.RecordBatch]],
 
         def row() -> pa.RecordBatch:
             order = np.concatenate([*places, np.empty(0, np.uint32)])
-            values = ([(task << 32) + made], [ids], [counts], [_pack(order)], [list(numbers)])
+            common = np.argsort(-np.bincount(order, minlength=len(numbers)), kind="stable")
+            rank = np.empty(len(common), np.uint32)
+            rank[common] = np.arange(len(common))
+            values = ([(task << 32) + made], [ids], [counts], [_pack(rank[order])], [pa.array(numbers, pa.string()).take(pa.array(common))])
             return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, BLOCKS, strict=True)], schema=BLOCKS)
 
         for table in tables:
