@@ -206,7 +206,8 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
     copies = F.when(near, F.round("rate")).otherwise(F.floor(F.col("rate") + chance)).cast("int")
     rated = known.dropDuplicates(["key"]).withColumn("rate", rate_of("posteriors")).withColumn("copies", copies)
     named = F.map_from_arrays(F.array(*map(F.lit, model.domains)), "posteriors").alias("posteriors")
-    return docs.withColumn("key", F.xxhash64(key)).join(rated, "key").select(*(F.col(f"`{c}`") for c in kept), "n_tokens", named, "rate", "copies")
+    own = "key" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    return docs.withColumn(own, F.xxhash64(key)).join(rated.withColumnRenamed("key", own), own).select(*(F.col(f"`{c}`") for c in kept), "n_tokens", named, "rate", "copies")
 
 
 #: Shares of the mix that training gets: nearly all clean text, a little of poor quality. Domains are only
