@@ -11,7 +11,7 @@ from __future__ import annotations
 import codecs
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -38,21 +38,27 @@ def _bytes_of_characters() -> dict[str, int]:
 
 
 class Chunks(dict):
-    """Token ids (int32, as bytes) of chunks seen so far; forgets all when it is full.
+    """Token ids (int32, as bytes) of the chunks of recent texts.
 
     ``text.split(" ")`` leaves out the space before a chunk, so a key stands for a space
-    and the key's characters.
+    and the key's characters. When it is full, its chunks become the older ones. Those that
+    occur again come back, so that common chunks are encoded once, and the others are forgotten.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], most: int = 600_000):
+    def __init__(self, most: int = 600_000):
         super().__init__()
-        self.encode, self.most = encode, most
+        self.most, self.older = most, {}
 
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= self.most:
+    def missing(self, chunks: set[str]) -> set[str]:
+        """Those of the chunks that have to be encoded."""
+        new = chunks.difference(self)
+        if len(self) + len(new) > self.most:
+            self.older = dict(self)
             self.clear()
-        self[chunk] = out = self.encode(" " + chunk)
-        return out
+            new = chunks
+        again = [c for c in new if c in self.older]
+        self.update(zip(again, map(self.older.__getitem__, again), strict=True))
+        return new.difference(again)
 
 
 def chunks_of(text: str) -> tuple[str, list[str]]:
@@ -196,7 +202,7 @@ class Encoder:
     """Texts to token ids, with a bounded memory of chunks."""
 
     def __init__(self, merges: Merges):
-        self.merges, self.known = merges, Chunks(merges.encode_chunk)
+        self.merges, self.known = merges, Chunks()
 
     def _merge_all(self, chunks: list[str]) -> list[bytes]:
         """What ``encode_chunk`` gives for each chunk, for all of them at a time."""
@@ -209,10 +215,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         parts = [chunks_of(t) for t in texts]
-        new = set().union(*(rest for _, rest in parts)).difference(self.known)
-        if len(self.known) + len(new) > self.known.most:
-            self.known.clear()
-            new = set().union(*(rest for _, rest in parts))
+        new = self.known.missing(set().union(*(rest for _, rest in parts)))
         merged = self._merge_all([head for head, _ in parts] + [" " + c for c in new])
         self.known.update(zip(new, merged[len(parts) :], strict=True))
         for head, (_, rest) in zip(merged, parts, strict=False):

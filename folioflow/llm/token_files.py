@@ -141,20 +141,19 @@ class LibraryEncoder(bpe.Encoder):
         self.sizes = np.zeros(self.library.get_vocab_size(), np.int64)
         for text, number in self.library.get_vocab().items():
             self.sizes[number] = len(text)  # one character for each byte
-        self.known = bpe.Chunks(lambda c: self._merge_all([c])[0])
+        self.known = bpe.Chunks()
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.int32) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _merge_all(self, chunks: list[str]) -> list[bytes]:
         """Chunks that begin with a space go together, as no token reaches across."""
-        out: dict[str, bytes] = {}
         together = [c for c in chunks if c[:1] == " " and len(c) < 200 and c[-1] not in bpe.SPACES and "<" not in c]
-        groups = [together[i : i + 20] for i in range(0, len(together), 20)]
-        for group, ids in zip(groups, self._ids(["".join(g) for g in groups]), strict=True):
-            ends = np.cumsum([len(c.encode()) for c in group])
-            cuts = [0, *(np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1).tolist()]
-            out.update((c, ids[a:b].tobytes()) for c, a, b in zip(group, cuts, cuts[1:], strict=False))
+        ids = np.concatenate([np.empty(0, np.int32), *self._ids(["".join(together[i : i + 50]) for i in range(0, len(together), 50)])])
+        ends = np.cumsum(np.fromiter(map(len, map(str.encode, together)), np.int64, len(together)))
+        cuts = [0, *(4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 4).tolist()]
+        flat = ids.tobytes()
+        out = {c: flat[a:b] for c, a, b in zip(together, cuts, cuts[1:], strict=False)}
         alone = list({c for c in chunks if c not in out})
         out.update((c, i.tobytes()) for c, i in zip(alone, self._ids(alone), strict=True))
         return [out[c] for c in chunks]
