@@ -175,12 +175,19 @@ def learn_costs(pages: list[str]) -> dict[str, float]:
 
 
 def main_text(page: str, costs: dict[str, float]) -> str:
-    """The blocks of the best-scoring run, joined by an empty line."""
-    best, chosen = 0.0, ([], 0, 0)
-    for part in parts(page):
-        score, start = 0.0, 0
-        for at, (tag, text, _) in enumerate(part.pieces):
-            score += -costs.get(tag, costs[""]) if tag else part.worth * len(text.split())
+    """The blocks of the best-scoring run, joined by an empty line.
+
+    Where a page marks its main text, no run crosses that mark, and words outside it are unlikely.
+    """
+    best, chosen, found = 0.0, ([], 0, 0), parts(page)
+    marked = any(inside and not tag and text.strip() for part in found for tag, text, inside in part.pieces)
+    for part in found:
+        score, start, before = 0.0, 0, False
+        for at, (tag, text, inside) in enumerate(part.pieces):
+            if inside != before:
+                score, start, before = 0.0, at, inside
+            worth = part.worth if inside or not marked else UNLIKELY
+            score += -costs.get(tag, costs[""]) if tag else worth * len(text.split())
             if score <= 0:
                 score, start = 0.0, at + 1
             elif score > best:
@@ -201,12 +208,13 @@ def main_text(page: str, costs: dict[str, float]) -> str:
 def extract_main_text(pages: DataFrame, html_column: str = "html", sample_pages: int = 500) -> DataFrame:
     """Add the main text of every page as ``text``; an empty string where there is none or no html.
 
-    Costs are learned from ``sample_pages`` pages with an article or main element, those
-    with the least hash. The html column is left out, an older ``text`` column replaced.
+    Costs are learned from ``sample_pages`` different pages with an article or main element, those
+    with the least hash: hashes are ranked first, so that only the chosen pages travel. The html column is left out, an older ``text`` column replaced.
     """
-    marked = pages.select(F.col(html_column).alias("page")).where(F.col("page").rlike("(?i)<(article|main)[ >]"))
-    sample = marked.orderBy(F.xxhash64("page"), "page").limit(sample_pages)
-    costs = learn_costs([r.page for r in sample.toLocalIterator()])
+    marked = pages.select(F.col(html_column).alias("page"), F.xxhash64(html_column).alias("order")).where(F.col("page").rlike("(?i)<(article|main)[ >]"))
+    least = [r.order for r in marked.select("order").distinct().orderBy("order").limit(sample_pages).collect()]
+    sample = marked.where(F.col("order") <= max(least, default=0)).groupBy("order").agg(F.min("page").alias("page")) if least else marked.limit(0)
+    costs = learn_costs([r.page for r in sample.orderBy("order").toLocalIterator()])
     rest = [c for c in pages.columns if c not in (html_column, "text")]
 
     @F.pandas_udf("string")
