@@ -130,29 +130,33 @@ class LanguageNetwork:
         return sums / np.maximum(1, sizes)[:, None]
 
 
-def sample_stretches(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", per_language: int = 500,
-                     sample_chars: int = 4 * WINDOW) -> DataFrame:
-    """A stretch from each of at most ``per_language`` distinct texts of each language, those with the least hash.
+def sample_texts(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", per_language: int = 300) -> DataFrame:
+    """At most ``per_language`` distinct texts of each language, whole, those with the least hash.
 
-    It has ``sample_chars`` characters, at a place that the text's hash gives. Copies of a text count once.
+    Hashes are ranked first, so that only the chosen texts travel. Copies of a text count once.
     """
-    text, order = F.col(text_column), F.xxhash64(text_column)
-    stretch = F.substring(text, F.lit(1) + F.pmod(order, F.greatest(F.lit(1), F.length(text) - sample_chars)).cast("int"), F.lit(sample_chars))
-    distinct = (labelled.where(F.col(language_column).isNotNull() & text.rlike(r"\p{L}"))
-                .groupBy(F.col(language_column).alias("language"), order.alias("_order")).agg(F.min(stretch).alias("stretch")))
+    texts = labelled.where(F.col(language_column).isNotNull() & F.col(text_column).rlike(r"\p{L}")).select(
+        F.col(language_column).alias("language"), F.xxhash64(text_column).alias("_order"), F.col(text_column).alias("text"))
     rank = F.row_number().over(Window.partitionBy("language").orderBy("_order"))
-    return distinct.withColumn("_rank", rank).where(F.col("_rank") <= per_language).select("language", "stretch")
+    last = (texts.select("language", "_order").distinct().withColumn("_rank", rank).where(F.col("_rank") <= per_language)
+            .groupBy("language").agg(F.max("_order").alias("_last")))
+    chosen = texts.join(last, "language").where(F.col("_order") <= F.col("_last"))
+    return chosen.groupBy("language", "_order").agg(F.min("text").alias("text")).select("language", "text")
 
 
-def train_languages(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", per_language: int = 500,
-                    sample_chars: int = 4 * WINDOW) -> LanguageNetwork:
-    """Train on stretches of at most ``per_language`` distinct texts of each language."""
-    few = sample_stretches(labelled, text_column, language_column, per_language, sample_chars)
-    rows = sorted((r.language, r.stretch.encode()) for r in few.toLocalIterator())
+def train_languages(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", per_language: int = 300,
+                    least_windows: int = 100_000) -> LanguageNetwork:
+    """Train on at most ``per_language`` distinct whole texts of each language.
+
+    They are gone through as often as it takes to see ``least_windows`` windows, at least twice.
+    """
+    few = sample_texts(labelled, text_column, language_column, per_language)
+    rows = sorted((r.language, r.text.encode()) for r in few.toLocalIterator())
     network = LanguageNetwork(sorted({language for language, _ in rows}) or [UNKNOWN])
-    cut = [(network.languages.index(language), w) for language, text in rows for w in windows(text)]
     if len(network.languages) > 1:
-        network.train(np.array([w for _, w in cut]), np.array([k for k, _ in cut]))
+        cut = [windows(text) for _, text in rows]
+        labels = np.repeat([network.languages.index(language) for language, _ in rows], [len(w) for w in cut])
+        network.train(np.concatenate(cut), labels, epochs=max(2, -(-least_windows // len(labels))))
     return network
 
 

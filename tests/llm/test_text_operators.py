@@ -171,6 +171,39 @@ def test_skipped_elements_end_where_html_ends_them(page):
     assert html_text.main_text(page.format(text), costs) == text
 
 
+@pytest.mark.parametrize("size", [5, 30, 200])
+@pytest.mark.parametrize("mark", ["article", "main"])
+def test_unlabelled_text_around_a_marked_article_stays_out(size, mark):
+    costs = html_text.learn_costs(["<p>Home now<article><p>One two three</p><p>Four</p></article><p>Imprint"])
+    around = f"<div>{'around ' * size}</div>"
+    article = " ".join(f"word{i}" for i in range(60))
+    for page in (f"{around}<{mark}>{{}}</{mark}>", f"<{mark}>{{}}</{mark}>{around}", f"{around}<{mark}><p>{{}}</{mark}>{'around ' * size}"):
+        assert html_text.main_text(page.format(article), costs) == article
+
+
+def test_main_text_of_an_empty_table_and_of_clashing_columns(spark):
+    pages = spark.createDataFrame([("<article>One two</article>", "old", 1), (None, None, 2)], "html string, text string, `order` int")
+    assert sorted(map(tuple, html_text.extract_main_text(pages).collect())) == [(1, "One two"), (2, "")]
+    assert html_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_chunks_that_occur_again_outlive_a_full_cache():
+    known = bpe.Chunks(most=3)
+    for chunks, new in (("abc", "abc"), ("ad", "d"), ("a", ""), ("be", "be"), ("fg", "fg"), ("fb", "b"), ("gb", "")):
+        assert known.missing(set(chunks)) == set(new)
+        known.update((c, c.encode()) for c in new)
+        assert all(known[c] == c.encode() for c in chunks)
+
+
+def test_common_and_odd_chunks_are_encoded_as_by_the_library():
+    path = bpe.tokenizer_path()
+    library, encoder = Tokenizer.from_file(path), token_files.LibraryEncoder(path)
+    encoder.known.most = 20
+    texts = ["", " ", "one two  three\n four", "é è <|endoftext|> x", "a b c d e f g h i j k l m n o p q r s t u v", " one\u3000 two", "x" * 500 + " y"] * 2
+    for text in texts:
+        assert next(encoder.encode([text])).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_languages_are_told_apart_and_odd_texts_are_unknown(spark):
     words = {"xx": "kra mok tzu bel", "yy": "lio sea nue ria"}  # two languages made up for the test
     random = np.random.default_rng(1)
@@ -187,10 +220,17 @@ def test_copies_of_a_text_count_once_when_languages_are_learned(spark):
     texts = spark.createDataFrame([(f"text number {i}", "xx") for i in range(60)], "text string, lang string")
     least = texts.orderBy(F.xxhash64("text")).limit(1)
     copies = least.crossJoin(spark.range(100)).select("text", "lang")
-    found = [r.stretch for r in language_id.sample_stretches(texts.union(copies), per_language=50).collect()]
+    found = [r.text for r in language_id.sample_texts(texts.union(copies), per_language=50).collect()]
     assert len(found) == len(set(found)) == 50
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    long = "word " * 30_000 + "end"
+    texts = spark.createDataFrame([(long, "xx"), ("short", "yy"), (None, "yy"), ("12", "yy"), ("no language", None)], "text string, lang string")
+    assert sorted(map(tuple, language_id.sample_texts(texts).collect())) == [("xx", long), ("yy", "short")]
+    assert language_id.sample_texts(texts.limit(0)).count() == 0
+
+
 def test_pipeline_names_languages_and_leaves_out_unsure_texts(spark, monkeypatch):
     import corpus_pipeline
 
