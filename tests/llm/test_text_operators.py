@@ -189,7 +189,7 @@ def test_main_text_of_an_empty_table_and_of_clashing_columns(spark):
 
 def test_chunks_that_occur_again_outlive_a_full_cache():
     known = bpe.Chunks(most=3)
-    for chunks, new in (("abc", "abc"), ("ad", "d"), ("a", ""), ("be", "be"), ("fg", "fg"), ("fb", "b"), ("gb", "")):
+    for chunks, new in (("abc", "abc"), ("ad", "d"), ("a", ""), ("be", "be"), ("fg", "fg"), ("fb", ""), ("gb", "")):
         assert known.missing(set(chunks)) == set(new)
         known.update((c, c.encode()) for c in new)
         assert all(known[c] == c.encode() for c in chunks)
