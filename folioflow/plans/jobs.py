@@ -51,6 +51,13 @@ def price_history_range(spark, folder, start=RANGE_START, end=RANGE_END):
     return prices.price_history_range(_t(spark, folder).price_bars, start, end)
 
 
+def price_history_by_year(spark, folder, start="2020-01-01", end="2020-12-31"):
+    """Lay the price history out by year, then read a range of days from the files of its years alone."""
+    path = scratch_path(spark, "price-history-by-year")
+    sinks.write_price_history(_t(spark, folder).price_bars, path)
+    return prices.price_history_range(sinks.read_price_history(spark, path, start, end), start, end)
+
+
 def symbol_history(spark, folder, symbols: list[str] | None = None, day=None):
     """The bars of ``symbols``, by default of every listed one."""
     t = _t(spark, folder)
