@@ -187,6 +187,11 @@ def portfolio_value_history(spark, folder, first=dt.date(2015, 1, 1), last=dt.da
     return valuation.portfolio_value_history(t.portfolios, t.holdings, t.price_bars, first, last)
 
 
+def portfolio_value_at_risk(spark, folder, start=prices.DEFAULT_START, end=prices.DEFAULT_END, level=95):
+    t = _t(spark, folder)
+    return valuation.portfolio_value_at_risk(t.portfolios, t.holdings, t.price_bars, start, end, level)
+
+
 def list_data(spark, folder):
     t = _t(spark, folder)
     return valuation.list_data(t.watchlists, t.watchlist_items, t.traders, t.tickers, t.price_bars)
