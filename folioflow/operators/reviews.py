@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from folioflow.operators.friends import friends_of
 from folioflow.operators.integrity import assign_ids
 from folioflow.operators.lists import check_list_access
 
@@ -26,6 +27,29 @@ def list_reviews(pairs: DataFrame, lists: DataFrame, grants: DataFrame, reviews:
                        F.row_number().over(w).alias("rank"))
 
 
+def review_feed(reviews: DataFrame, lists: DataFrame, grants: DataFrame, traders: DataFrame, edges: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` newest reviews that each user's friends wrote on lists the user may see.
+
+    Nobody can need more than an author's ``k`` newest reviews of public lists, so only those meet the author's friends.
+    Reviews of other lists go to the owner and those with a grant. Undated reviews come last.
+    """
+    names = traders.select("id", "username")
+    known = friends_of(edges).where("username != friend").join(names.withColumnRenamed("id", "user_id"), "username")
+    known = known.join(names.select(F.col("id").alias("author_id"), F.col("username").alias("friend")), "friend").select("user_id", "author_id", "friend")
+    newest = [F.desc_nulls_last("created_at"), F.asc("review_id")]
+    public = F.col("visibility").eqNullSafe("public")
+    posted = reviews.select("review_id", F.col("user_id").alias("author_id"), "list_id", "created_at").join(lists.select("list_id", "visibility"), "list_id")
+    last = F.row_number().over(Window.partitionBy("author_id").orderBy(*newest))
+    for_all = posted.where(public).withColumn("last", last).where(F.col("last") <= k).join(known, "author_id")
+    invited = grants.select("list_id", "user_id").union(lists.select("list_id", "user_id")).distinct()
+    for_some = posted.where(~public).join(invited, "list_id").join(known, ["user_id", "author_id"])
+    columns = ["user_id", "review_id", "friend", "list_id", "created_at"]
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(*newest))
+    feed = for_all.select(columns).union(for_some.select(columns)).withColumn("rank", rank).where(F.col("rank") <= k)
+    feed = feed.join(reviews.select("review_id", "content"), "review_id").join(lists.select("list_id", F.col("name").alias("list_name")), "list_id")
+    return feed.select("user_id", "rank", "review_id", "friend", "list_id", "list_name", "content", "created_at")
+
+
 def create_reviews(cmds: DataFrame, lists: DataFrame, grants: DataFrame, reviews: DataFrame,
                    traders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Post reviews ``(seq, ts, user_id, list_id, content)`` in seq order.

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folioflow.operators import accounts, friends, integrity, lists, prices, risk, users, valuation
+from folioflow.operators import accounts, friends, integrity, lists, prices, reviews, risk, users, valuation
 from folioflow.operators.refresh import refresh_list_statistics
 from folioflow.session import scratch_path
 from folioflow.sources import sinks, tables
@@ -231,6 +231,11 @@ def friends_of(spark, folder):
     return friends.friends_of(_t(spark, folder).friend_edges)
 
 
+def review_feed(spark, folder, k=20):
+    t = _t(spark, folder)
+    return reviews.review_feed(t.list_reviews, t.watchlists, t.list_grants, t.traders, t.friend_edges, k)
+
+
 def incoming_requests(spark, folder):
     t = _t(spark, folder)
     return friends.incoming_requests(t.friend_edges, t.traders)
