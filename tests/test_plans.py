@@ -9,6 +9,7 @@ READ_JOBS = [
     "market_returns", "coefficient_of_variation", "beta", "covariance_correlation_matrix", "portfolio_summary",
     "portfolio_performance", "portfolio_detail", "portfolio_page", "list_data", "list_page", "shared_lists",
     "friends_of", "incoming_requests", "outgoing_requests", "friends_page", "friend_cooldown",
+    "portfolio_value_at_risk", "review_feed",
 ]
 
 
