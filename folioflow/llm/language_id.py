@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 WINDOW = 64
 UNKNOWN = "und"
+MOST_PASSES = 30  # over few texts; more would learn wrong labels by heart
 _LETTER = regex.compile(r"\p{L}")
 
 
@@ -148,7 +149,7 @@ def train_languages(labelled: DataFrame, text_column: str = "text", language_col
                     least_windows: int = 100_000) -> LanguageNetwork:
     """Train on at most ``per_language`` distinct whole texts of each language.
 
-    They are gone through as often as it takes to see ``least_windows`` windows, at least twice.
+    They are gone through as often as it takes to see ``least_windows`` windows, at least twice and at most MOST_PASSES times.
     """
     few = sample_texts(labelled, text_column, language_column, per_language)
     rows = sorted((r.language, r.text.encode()) for r in few.toLocalIterator())
@@ -156,7 +157,7 @@ def train_languages(labelled: DataFrame, text_column: str = "text", language_col
     if len(network.languages) > 1:
         cut = [windows(text) for _, text in rows]
         labels = np.repeat([network.languages.index(language) for language, _ in rows], [len(w) for w in cut])
-        network.train(np.concatenate(cut), labels, epochs=max(2, -(-least_windows // len(labels))))
+        network.train(np.concatenate(cut), labels, epochs=min(MOST_PASSES, max(2, -(-least_windows // len(labels)))))
     return network
 
 
