@@ -84,7 +84,7 @@ class _Block:
             symbols = hashing.word_hashes(self.buf, self.starts, self.ends)
             self.bounds = np.searchsorted(self.starts, self.offsets)
         else:
-            symbols = hashing.BYTE_SYMBOLS[self.buf]
+            symbols = self.buf
             self.bounds = self.offsets
         self.size = len(symbols)
         self.first, self.count, self.at, self.anchor, self.whole = hashing.anchor_runs(
@@ -234,7 +234,7 @@ def _ranges(begin: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 def _covered(starts: np.ndarray, window: int) -> np.ndarray:
     """Which symbols lie in a window that starts where ``starts`` is true."""
-    sums = np.cumsum(starts)
+    sums = np.cumsum(starts, dtype=np.int32)
     sums[window:] -= sums[:-window].copy()
     return sums > 0
 
@@ -246,7 +246,7 @@ def _all_but_first(block: _Block, window: int, repeated: np.ndarray, later: np.n
     """
     own = np.flatnonzero(repeated & ~later)
     if len(own):
-        hashes = hashing.gram_hashes(hashing.BYTE_SYMBOLS[block.buf], window)[own]
+        hashes = hashing.byte_hashes_at(block.buf, own, window)
         _, first = np.unique(hashes ^ hashing.mix(block.ids[block.document_of(own)].astype(np.uint64)), return_index=True)
         own = own[first]
     stays = np.zeros(len(repeated), bool)
@@ -257,7 +257,7 @@ def _all_but_first(block: _Block, window: int, repeated: np.ndarray, later: np.n
 def _remove(rule: Rule, shards: int):
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(table, rule, shards)
-        change, again = np.zeros(block.size + 1, np.int64), np.zeros(block.size + 1 if rule.first_stays else 0, np.int64)
+        change, again = np.zeros(block.size + 1, np.int32), np.zeros(block.size + 1 if rule.first_stays else 0, np.int32)
         beyond = rule.window - 1 if rule.first_stays else 0  # then windows are marked by their starts
         place_of = dict(zip(block.shards.tolist(), block.shard_from.tolist(), strict=True))
         runs_to = np.append(block.heads[1:], len(block.by))
@@ -275,9 +275,9 @@ def _remove(rule: Rule, shards: int):
             if rule.first_stays:
                 np.add.at(again, origin + lo[pick], 1)
                 np.add.at(again, origin + hi[pick] - beyond, -1)
-        gone = np.cumsum(change[:-1]) > 0
+        gone = np.cumsum(change[:-1], dtype=np.int32) > 0
         if rule.first_stays:
-            gone = _all_but_first(block, rule.window, np.cumsum(again[:-1]) > 0, gone)
+            gone = _all_but_first(block, rule.window, np.cumsum(again[:-1], dtype=np.int32) > 0, gone)
         kept, sizes, removed, spans = [], [], [], []
         for k, text in enumerate(block.texts):
             lo, hi = block.bounds[k], block.bounds[k + 1]
