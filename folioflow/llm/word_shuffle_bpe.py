@@ -1,7 +1,7 @@
 """Byte-level BPE of a whole corpus that encodes each distinct word once.
 
 1. Texts are split into words. A block of texts becomes the list of its distinct words and the place of each in the
-   block's running text, as a number in that list.
+   block's running text, as a number in that list. The places fill several rows, so that they are never all unpacked.
 2. The words of all blocks are shuffled so that equal ones stand together, and each is encoded once.
 3. The ids go back to their blocks, where the places put them together again.
 
@@ -30,6 +30,7 @@ from folioflow.session import scratch_path
 #: How the vocabulary's texts were split before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BLOCK = 64_000_000
+PART = 1 << 20  # places of words that are handled at once, about
 BLOB, LONG = pa.large_binary(), pa.int64()
 BLOCKS = pa.schema([("block", LONG), ("ids", pa.list_(LONG)), ("counts", pa.list_(LONG)), ("places", pa.binary()), ("words", pa.list_(pa.string()))])
 CODES = pa.schema([("block", LONG), ("numbers", pa.binary()), ("sizes", pa.binary()), ("codes", pa.binary())])
@@ -70,7 +71,7 @@ def _pack(places: np.ndarray) -> bytes:
     return pa.compress(rows, codec="zstd", asbytes=True)
 
 
-def _unpack(packed: bytes, size: int) -> np.ndarray:
+def _unpack(packed: pa.Buffer, size: int) -> np.ndarray:
     rows = np.frombuffer(pa.decompress(packed, 4 * size, codec="zstd"), np.uint8).reshape(4, size)
     return np.ascontiguousarray(rows.T).view("<u4").ravel()
 
@@ -91,15 +92,29 @@ def _split_into_blocks(block_size: int) -> Callable[[Iterator[pa.RecordBatch]],
         from pyspark import TaskContext
 
         task, made = TaskContext.get().partitionId(), 0
-        ids, counts, places, numbers, size = [], [], [], _Numbers(), 0
-
-        def row() -> pa.RecordBatch:
-            order = np.concatenate([*places, np.empty(0, np.uint32)])
-            common = np.argsort(-np.bincount(order, minlength=len(numbers)), kind="stable")
+        ids, counts, places, parts, numbers, size, held = [], [], [], [], _Numbers(), 0, 0
+
+        def part() -> None:
+            parts.append((ids.copy(), counts.copy(), np.concatenate([*places, np.empty(0, np.uint32)])))
+            for column in (ids, counts, places):
+                column.clear()
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            """The parts of a block, the last with the words of all of them."""
+            part()
+            used = np.zeros(len(numbers), np.int64)
+            for _, _, order in parts:
+                used += np.bincount(order, minlength=len(numbers))
+            common = np.argsort(-used, kind="stable")
             rank = np.empty(len(common), np.uint32)
             rank[common] = np.arange(len(common))
-            values = ([(task << 32) + made], [ids], [counts], [_pack(rank[order])], [pa.array(numbers, pa.string()).take(pa.array(common))])
-            return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, BLOCKS, strict=True)], schema=BLOCKS)
+            none = pa.array([], pa.string())
+            parts.reverse()
+            while parts:
+                own_ids, own_counts, order = parts.pop()
+                words = none if parts else pa.array(numbers, pa.string()).take(pa.array(common))
+                values = ([(task << 32) + made], [own_ids], [own_counts], [_pack(rank[order])], [words])
+                yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, BLOCKS, strict=True)], schema=BLOCKS)
 
         for table in tables:
             for number, value in zip(table["id"].to_pylist(), table["text"], strict=True):
@@ -108,12 +123,15 @@ def _split_into_blocks(block_size: int) -> Callable[[Iterator[pa.RecordBatch]],
                 ids.append(number)
                 counts.append(sum(map(len, found)))
                 places += found
-                size += len(text)
+                size, held = size + len(text), held + counts[-1]
                 if size >= block_size:
-                    yield row()
-                    ids, counts, places, numbers, size, made = [], [], [], _Numbers(), 0, made + 1
-        if ids:
-            yield row()
+                    yield from rows()
+                    numbers, size, held, made = _Numbers(), 0, 0, made + 1
+                elif held >= PART:
+                    part()
+                    held = 0
+        if ids or parts:
+            yield from rows()
 
     return run
 
@@ -154,12 +172,13 @@ def _put_together(blocks: pa.Table, codes: pa.Table) -> pa.Table:
     code = pa.LargeBinaryArray.from_buffers(BLOB, len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(tokens)])
     row_of = np.argsort(np.frombuffer(numbers, "<u4"))
     out = []
-    for ids, counts, places in zip(*(blocks[c].to_pylist() for c in ("ids", "counts", "places")), strict=True):
-        order, ends = row_of[_unpack(places, sum(counts))], np.cumsum(counts)
-        for number, start, end in zip(ids, (ends - counts).tolist(), ends.tolist(), strict=True):
-            found = _joined(code, order[start:end])
-            out.append((number, len(found) // 4, found))
-    return pa.table([pa.array([r[i] for r in out], f.type) for i, f in enumerate(TOKENS)], schema=TOKENS)
+    for ids, counts, places in zip(*(blocks[c] for c in ("ids", "counts", "places")), strict=True):
+        counts = np.array(counts.as_py(), np.int64)
+        order, ends = row_of[_unpack(places.as_buffer(), int(counts.sum()))], np.cumsum(counts)
+        found = [_joined(code, order[start:end]) for start, end in zip((ends - counts).tolist(), ends.tolist(), strict=True)]
+        values = (ids.as_py(), [len(x) // 4 for x in found], found)
+        out.append(pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, TOKENS, strict=True)], schema=TOKENS))
+    return pa.Table.from_batches(out, TOKENS)
 
 
 def _written_by_block(blocks: DataFrame) -> DataFrame:

@@ -25,6 +25,15 @@ def test_documents_encode_as_the_library_does_and_decode(spark, library):
         assert got == want
 
 
+def test_places_of_a_large_block_fill_several_rows(spark, library):
+    texts = ["a bc " * (bpe.PART // 2 + n) for n in range(3)] + ["", "d e"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").coalesce(1)
+    blocks = docs.mapInArrow(bpe._split_into_blocks(bpe.BLOCK), bpe.from_arrow_schema(bpe.BLOCKS)).select("block", "ids", "words").collect()
+    assert len({r.block for r in blocks}) == 1 and [len(r.ids) for r in blocks] == [1, 1, 1, 2] and [bool(r.words) for r in blocks] == [False] * 3 + [True]
+    got = {r.id: np.frombuffer(r.tokens, "<u4").tolist() for r in bpe.encode_documents(docs, "id").collect()}
+    assert got == {i: library.encode_ordinary(t) for i, t in enumerate(texts)}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert bpe.decode_documents(bpe.encode_documents(docs)).count() == 0
