@@ -72,14 +72,16 @@ def search_other_users(traders: DataFrame, searches: DataFrame) -> DataFrame:
 
     Case-insensitive, with LIKE wildcards. What stands before the first
     wildcard must begin the username, so searches meet traders on exactly
-    that: a trader is listed under every beginning of their name. Only prefixes
-    that start with a wildcard are compared with every trader.
+    that: a trader is listed under the beginnings of their name that are as long
+    as one that is searched for. Only prefixes that start with a wildcard are
+    compared with every trader.
     """
     t = traders.select(F.col("id").alias("match_id"), F.col("username").alias("match_username"))
     s = searches.select("user_id", "prefix", F.regexp_extract(F.lower("prefix"), r"^[^%_]*", 0).alias("__lead"))
     name = F.lower("match_username")
-    leads = F.transform(F.sequence(F.lit(1), F.length(name)), lambda n: F.substring(name, F.lit(1), n))
-    listed = t.filter(F.length(name) > 0).withColumn("__lead", F.explode(leads))
+    sizes = s.select(F.length("__lead").alias("__n")).filter("__n > 0").distinct()  # no more than the longest name has letters
+    listed = t.crossJoin(F.broadcast(sizes)).filter(F.length(name) >= F.col("__n")).select(
+        "match_id", "match_username", F.substring(name, F.lit(1), F.col("__n")).alias("__lead"))
     found = s.filter(F.col("__lead") != "").join(listed, "__lead").unionByName(s.filter(F.col("__lead") == "").crossJoin(t))
     return found.filter(
         ilike_prefix(F.col("match_username"), F.col("prefix")) & (F.col("match_id") != F.col("user_id"))
