@@ -31,6 +31,7 @@ COOLDOWN_US = 5 * 60 * 1_000_000
 EPOCH = "1970-01-01"
 
 OTHERS_PER_BLOCK = 1024  # traders that a user is compared with at a time
+PAIRS_PER_TASK = 2_000_000  # users with a common friend that a task pairs, about
 
 
 def friends_of(edges: DataFrame) -> DataFrame:
@@ -375,15 +376,20 @@ def friend_suggestions(edges: DataFrame, traders: DataFrame, k: int = 10, chunk:
     """The ``k`` users with whom each user shares the most friends, among those no edge joins to them.
 
     Friends of one user are each other's candidates. A user with many friends is split into chunks of about ``chunk``
-    of them, so that no task pairs all; what tasks find is added up before it is shuffled.
+    of them, so that no task pairs all; what tasks find is added up before it is shuffled. There are as many tasks as
+    the pairs need, which are far more than the rows that make them.
     """
     names = traders.select("username").distinct()
     known = friends_of(edges).select(F.col("username").alias("user"), F.col("friend").alias("via")).join(names, F.col("user") == F.col("username"), "left_semi")
-    sizes = known.groupBy("via").agg(F.ceil(F.count("*") / chunk).alias("chunks")).where("chunks > 1")
+    friends = known.groupBy("via").agg(F.count("*").alias("n"))
+    pairs = friends.agg(F.sum(F.col("n").cast("double") * F.col("n"))).first()[0] or 0
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, int(pairs // PAIRS_PER_TASK))
+    sizes = friends.select("via", F.ceil(F.col("n") / chunk).alias("chunks")).where("chunks > 1")
     dealt = known.join(sizes, "via", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
     mine = dealt.select("via", F.pmod(F.xxhash64("user"), "chunks").alias("chunk"), "user")
     theirs = dealt.select("via", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"), F.col("user").alias("suggestion"))
-    shared = mine.join(theirs, ["via", "chunk"]).where(F.col("user") != F.col("suggestion")).groupBy("user", "suggestion").agg(F.count("*").alias("n_mutual"))
+    mine, theirs = (side.repartition(tasks, "via", "chunk") for side in (mine, theirs))
+    shared = mine.join(theirs.hint("merge"), ["via", "chunk"]).where(F.col("user") != F.col("suggestion")).groupBy("user", "suggestion").agg(F.count("*").alias("n_mutual"))
     ends = F.array(F.struct(F.col("req_friend").alias("user"), F.col("rec_friend").alias("suggestion")),
                    F.struct(F.col("rec_friend").alias("user"), F.col("req_friend").alias("suggestion")))
     joined = edges.select(F.explode(ends).alias("pair")).select("pair.*")
