@@ -30,6 +30,7 @@ from folioflow.session import scratch_path
 #: How the vocabulary's texts were split before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BLOCK = 64_000_000
+TEXTS = 1000  # texts that are decoded before they are handed on
 PART = 1 << 20  # places of words that are handled at once, about
 BLOB, LONG = pa.large_binary(), pa.int64()
 BLOCKS = pa.schema([("block", LONG), ("ids", pa.list_(LONG)), ("counts", pa.list_(LONG)), ("places", pa.binary()), ("words", pa.list_(pa.string()))])
@@ -215,7 +216,7 @@ def _decode(path: str | None, kept: list[str]) -> Callable[[Iterator[pa.RecordBa
         for token, rank in ranks.items():
             by_id[rank] = token
         pieces = pa.array(by_id, BLOB)
-        for table in tables:
+        for table in (t.slice(at, TEXTS) for t in tables for at in range(0, max(1, t.num_rows), TEXTS)):
             texts = [_joined(pieces, np.frombuffer(tokens.as_buffer() or b"", "<u4")) for tokens in table["tokens"]]
             yield pa.RecordBatch.from_arrays([*(table[c] for c in kept), pa.array(texts, pa.binary())], names=[*kept, "decoded"])
 

@@ -34,6 +34,14 @@ def test_places_of_a_large_block_fill_several_rows(spark, library):
     assert got == {i: library.encode_ordinary(t) for i, t in enumerate(texts)}
 
 
+def test_decoded_texts_are_handed_on_before_all_are_done():
+    table = bpe.pa.RecordBatch.from_pydict({"id": range(2500), "tokens": [b"" if n % 2 else b"\0\0\0\0" for n in range(2500)]})
+    found = list(bpe._decode(None, ["id", "tokens"])(iter([table])))
+    first = next(t for t, n in bpe.load_ranks(bpe.rank_file()).items() if n == 0)
+    assert [t.num_rows for t in found] == [1000, 1000, 500]
+    assert [x for t in found for x in t["decoded"].to_pylist()] == [b"" if n % 2 else first for n in range(2500)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert bpe.decode_documents(bpe.encode_documents(docs)).count() == 0
